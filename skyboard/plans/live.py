@@ -57,11 +57,12 @@ def arrival_board_columns(
     as_of: Column,
     preclearance: Sequence[str] = rules.PRECLEARANCE,
     alliance: Sequence[str] = rules.ALLIANCE_IATA,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """The live arrival columns for rows that carry hub, snapshot_id and seq.
 
-    Adds ``_order`` (the parsed gate time) for numbering; keeps id, seq and
-    snapshot_id for callers that key on them.
+    Adds ``_order`` (the parsed gate time) for numbering; keeps id, seq,
+    snapshot_id and the ``keep`` columns for callers that key on them.
     """
     international = derive.precleared_international(preclearance=preclearance)
     iab = derive.iab_flag(international)
@@ -83,10 +84,11 @@ def arrival_board_columns(
         live_relative(gate_ts, as_of).alias("ArrivalInfo"),
         clock_12h(gate_ts).alias("ArrivalTime"),
         gate_ts.alias("_order"),
+        *keep,
     )
 
 
-def departure_board_columns(rows: DataFrame, as_of: Column) -> DataFrame:
+def departure_board_columns(rows: DataFrame, as_of: Column, keep: Sequence[str] = ()) -> DataFrame:
     gate_time = first_non_blank("actualtime", "publishedTime")
     gate_ts = feed_time(gate_time)
     return rows.select(
@@ -101,6 +103,7 @@ def departure_board_columns(rows: DataFrame, as_of: Column) -> DataFrame:
         live_relative(gate_ts, as_of).alias("DepartureInfo"),
         clock_12h(gate_ts).alias("DepartureTime"),
         gate_ts.alias("_order"),
+        *keep,
     )
 
 
