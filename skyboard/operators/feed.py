@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyboard.config import checkpoint_root
+
 
 def current_snapshots(snapshots: DataFrame, as_of: Column) -> DataFrame:
     """Each hub's current snapshot: the latest ``snapshot_ts <= as_of``, ties to the greater id.
@@ -99,3 +101,29 @@ def current_state(rows_with_snapshot: DataFrame) -> DataFrame:
     return latest_by_key(
         rows_with_snapshot.filter(F.col("id").isNotNull()), ["id"], ["snapshot_ts", "snapshot_id", "seq"]
     )
+
+
+def global_positions(df: DataFrame, order_by: Sequence[Column], name: str = "position") -> DataFrame:
+    """Number all rows 1..n in one global order without a single-partition window.
+
+    The rows are range-partitioned and sorted by ``order_by`` (which must be
+    unique), then each sorted partition counts its rows; a row's position
+    is the rows of all earlier partitions plus its place in its own. Only
+    the per-partition counts (one row per partition) are combined, so the
+    numbering costs one sort and stays spread over every task. The sorted
+    frame is checkpointed first so both passes see the same partitions.
+    """
+    checkpoint_root(df.sparkSession)
+    sorted_rows = df.orderBy(*order_by).select(
+        "*",
+        F.spark_partition_id().alias("_part"),
+        F.monotonically_increasing_id().alias("_mono"),
+    ).checkpoint()
+    counts = sorted_rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_first"))
+    offsets = counts.select(
+        "_part", "_first",
+        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_before"),
+    )
+    numbered = sorted_rows.join(F.broadcast(offsets), "_part")
+    position = F.coalesce(F.col("_before"), F.lit(0)) + (F.col("_mono") - F.col("_first")) + 1
+    return numbered.select(*df.columns, position.cast("int").alias(name))
