@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyboard.config import ensure_utc
 from skyboard.sources.schemas import TABLES
 
 
@@ -16,7 +17,12 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one stored table with its declared schema."""
+    """Read one stored table with its declared schema.
+
+    Feed times carry no zone, so the session zone is pinned to UTC first:
+    formatting a zone-less time then never shifts its wall-clock value.
+    """
+    ensure_utc(spark)
     return spark.read.schema(TABLES[name]).parquet(table_path(tables_dir, name))
 
 
