@@ -10,20 +10,23 @@ from skyboard.sources import tables
 from skyboard.sources.feed_files import FLIGHT_ROW_COLUMNS, flight_rows, with_reason
 
 
-def land_files(files: DataFrame, out_dir: str, mode: str = "append") -> None:
+def land_files(files: DataFrame, out_dir: str, mode: str = "append", batch_id: int | None = None) -> None:
     """Archive the raw bodies, quarantine unparsable files, write flight rows by service day.
 
-    Used by the batch job and, per micro-batch, by the streaming ingest. The
-    files are persisted once so the three writes parse each body once.
+    Used by the batch job and, per micro-batch, by the streaming ingest,
+    which passes its batch id: each output then gets a ``batch=<id>``
+    folder that a replayed batch overwrites. The files are persisted once
+    so the three writes parse each body once.
     """
+    part = "" if batch_id is None else f"/batch={batch_id}"
     checked = with_reason(files).persist()
     try:
-        checked.select("file_name", "hub", "landed_at", "body").write.mode(mode).parquet(f"{out_dir}/archive")
+        checked.select("file_name", "hub", "landed_at", "body").write.mode(mode).parquet(f"{out_dir}/archive{part}")
         checked.filter(F.col("reason").isNotNull()).select("file_name", "hub", "landed_at", "reason").write.mode(
             mode
-        ).parquet(f"{out_dir}/quarantine")
+        ).parquet(f"{out_dir}/quarantine{part}")
         rows = flight_rows(checked.filter(F.col("reason").isNull()))
-        rows.write.mode(mode).partitionBy("service_date").parquet(f"{out_dir}/rows")
+        rows.write.mode(mode).partitionBy("service_date").parquet(f"{out_dir}/rows{part}")
     finally:
         checked.unpersist()
 
