@@ -30,14 +30,34 @@ def current_snapshots(snapshots: DataFrame, as_of: Column) -> DataFrame:
     )
 
 
+# Largest number of snapshot ids pushed into a feed scan as a literal list.
+MAX_PUSHED_IDS = 10_000
+
+
+def restrict_to_snapshots(rows: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Filter feed rows to the chosen snapshots with an ``IN`` list that reaches the Parquet scan.
+
+    The chosen snapshots are few (one per hub for a live board, one trigger's
+    worth in a stream), so their ids are fetched and pushed down: the scan
+    then skips every row group whose snapshot_id range misses them instead
+    of reading the whole feed history. Beyond ``MAX_PUSHED_IDS`` the rows are
+    left to the join alone.
+    """
+    ids = [r.snapshot_id for r in chosen.select("snapshot_id").limit(MAX_PUSHED_IDS + 1).collect()]
+    if len(ids) > MAX_PUSHED_IDS:
+        return rows
+    return rows.filter(F.col("snapshot_id").isin(ids))
+
+
 def rows_of_snapshots(rows: DataFrame, chosen: DataFrame) -> DataFrame:
     """Feed rows of the chosen snapshots, with the snapshot's hub and time.
 
     ``chosen`` holds one row per hub, so its size is bounded by the number of
     airports polled and it is broadcast: the large feed side is never shuffled
-    for this join.
+    for this join, and its scan reads only the chosen snapshots' row groups.
     """
-    return rows.join(F.broadcast(chosen.select("snapshot_id", "hub", "snapshot_ts")), "snapshot_id", "inner")
+    meta = chosen.select("snapshot_id", "hub", "snapshot_ts")
+    return restrict_to_snapshots(rows, meta).join(F.broadcast(meta), "snapshot_id", "inner")
 
 
 def with_snapshot(rows: DataFrame, snapshots: DataFrame) -> DataFrame:

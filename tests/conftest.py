@@ -7,8 +7,6 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parent.parent))
 
-from skyboard.config import build_session  # noqa: E402
-
 
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
@@ -16,6 +14,8 @@ def data_root() -> Path:
 
 @pytest.fixture(scope="session")
 def spark():
+    from skyboard.config import build_session
+
     conf = {"spark.sql.shuffle.partitions": "8"}
     session = build_session("local[4]", "skyboard-tests", **conf)
     if not session.conf.get("spark.checkpoint.dir", None):
