@@ -35,7 +35,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs cut lineage and stage intermediate tables there, so a lost executor
     never loses finished work. A session without the setting falls back to a
-    folder under the warehouse directory, which is shared storage as well.
+    folder under the warehouse directory; on a cluster, name a shared folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:

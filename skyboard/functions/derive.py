@@ -93,7 +93,7 @@ def tracking_carousel(baggage: str = "baggage", claim: str = "claim", claim1: st
 
 def international_carousel(carousel: Column, above: int = rules.INTERNATIONAL_CAROUSEL_ABOVE) -> Column:
     """True when the carousel is a plain integer above the threshold, or lists two carousels."""
-    numeric = F.when(carousel.rlike(r"^[0-9]+$"), carousel.try_cast("decimal(38,0)"))
+    numeric = F.when(carousel.rlike(r"^[0-9]+\z"), carousel.try_cast("decimal(38,0)"))
     return F.coalesce(numeric > above, F.lit(False)) | F.coalesce(carousel.contains(","), F.lit(False))
 
 

@@ -38,14 +38,19 @@ def merged_claims(*fields: Column | str) -> Column:
     return F.array_join(F.array_sort(F.array_distinct(kept)), ",")
 
 
+def one_json_value(text: Column) -> Column:
+    """Whether a text is one JSON value with nothing after it; the JSON parser alone ignores what follows."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
+
+
 def aircraft(aircraft_info: Column | str) -> Column:
     """The aircraft struct from raw JSON: an object, or a list's first object.
 
     Parsing as an array of structs accepts both shapes; ``[]``, null and
     unparsable text give null.
     """
-    parsed = F.from_json(col_of(aircraft_info), T.ArrayType(AIRCRAFT))
-    return F.get(parsed, 0)
+    text = col_of(aircraft_info)
+    return F.when(one_json_value(text), F.get(F.from_json(text, T.ArrayType(AIRCRAFT)), 0))
 
 
 def first_remaining_time(arrival_info: Column | str) -> Column:

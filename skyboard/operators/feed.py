@@ -30,23 +30,17 @@ def current_snapshots(snapshots: DataFrame, as_of: Column) -> DataFrame:
     )
 
 
-# Largest number of snapshot ids pushed into a feed scan as a literal list.
-MAX_PUSHED_IDS = 10_000
-
-
 def restrict_to_snapshots(rows: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Filter feed rows to the chosen snapshots with an ``IN`` list that reaches the Parquet scan.
+    """Filter feed rows to the range of the chosen snapshots' ids, which reaches the Parquet scan.
 
-    The chosen snapshots are few (one per hub for a live board, one trigger's
-    worth in a stream), so their ids are fetched and pushed down: the scan
-    then skips every row group whose snapshot_id range misses them instead
-    of reading the whole feed history. Beyond ``MAX_PUSHED_IDS`` the rows are
-    left to the join alone.
+    Snapshots are numbered in time order, so the scan skips the row groups of
+    all older and newer history; the join with the chosen snapshots does the
+    rest. Only the two ends of the range are fetched, however many there are.
     """
-    ids = [r.snapshot_id for r in chosen.select("snapshot_id").limit(MAX_PUSHED_IDS + 1).collect()]
-    if len(ids) > MAX_PUSHED_IDS:
-        return rows
-    return rows.filter(F.col("snapshot_id").isin(ids))
+    ends = chosen.agg(F.min("snapshot_id").alias("low"), F.max("snapshot_id").alias("high")).first()
+    if ends.low is None:
+        return rows.filter(F.lit(False))
+    return rows.filter(F.col("snapshot_id").between(ends.low, ends.high))
 
 
 def rows_of_snapshots(rows: DataFrame, chosen: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyboard.config import new_work_dir
@@ -52,8 +52,9 @@ def typed_arrivals(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     """Write the typed arrivals partitioned by hub and service day, and return them."""
     typed = typed_frame(feed_with_snapshots(spark, tables_dir, "arrival"))
     path = out_dir or new_work_dir(spark, "typed-arrivals")
-    write_partitioned_parquet(typed.repartition("hub", "service_date"), path, ["hub", "service_date"])
-    return spark.read.parquet(path).select(*TYPED_COLUMNS)
+    # Rebalancing splits large partitions: flights without a valid day would else meet in one task per hub.
+    write_partitioned_parquet(typed.hint("rebalance", "hub", "service_date"), path, ["hub", "service_date"])
+    return spark.read.schema(typed.schema).parquet(path).select(*TYPED_COLUMNS)
 
 
 def deduplicated(rows: DataFrame) -> DataFrame:
@@ -94,9 +95,15 @@ CURRENT_DEPARTURE_COLUMNS = ["snapshot_id", "seq", "snapshot_ts", "hub", *DEPART
                              "international", "codeshare", "aircraftInfo", "departureInfo"]
 
 
-def flight_state(spark: SparkSession, tables_dir: str, direction: str) -> DataFrame:
-    """Latest state per flight id over all snapshots of a direction."""
-    return current_state(feed_with_snapshots(spark, tables_dir, direction))
+def flight_state(spark: SparkSession, tables_dir: str, direction: str, *columns: str | Column) -> DataFrame:
+    """Latest state per flight id over all snapshots of a direction.
+
+    With ``columns``, only these are read and carried through the aggregation, next to the flight's id.
+    """
+    rows = feed_with_snapshots(spark, tables_dir, direction)
+    if columns:
+        rows = rows.select("id", "snapshot_ts", "snapshot_id", "seq", *columns)
+    return current_state(rows)
 
 
 def current_flight_state(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -132,7 +139,7 @@ def boards_by_snapshot(spark: SparkSession, tables_dir: str, out_dir: str | None
     boards = snapshot_boards(feed_with_snapshots(spark, tables_dir, "arrival")).select(*SNAPSHOT_BOARD_COLUMNS)
     path = out_dir or new_work_dir(spark, "boards-by-snapshot")
     write_partitioned_parquet(boards.repartition("hub", "service_date"), path, ["hub", "service_date"])
-    return spark.read.parquet(path).select(*SNAPSHOT_BOARD_COLUMNS)
+    return spark.read.schema(boards.schema).parquet(path).select(*SNAPSHOT_BOARD_COLUMNS)
 
 
 END_OF_DAY_COLUMNS = [

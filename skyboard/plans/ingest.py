@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from skyboard.config import new_work_dir
 from skyboard.sources import tables
 from skyboard.sources.feed_files import FLIGHT_ROW_COLUMNS, flight_rows, with_reason
+from skyboard.sources.schemas import FEED_FILES
 
 
 def land_files(files: DataFrame, out_dir: str, mode: str = "append", batch_id: int | None = None) -> None:
@@ -32,7 +33,8 @@ def land_files(files: DataFrame, out_dir: str, mode: str = "append", batch_id: i
 
 
 def read_flight_rows(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/rows").select(*FLIGHT_ROW_COLUMNS)
+    schema = flight_rows(spark.createDataFrame([], FEED_FILES)).schema
+    return spark.read.schema(schema).parquet(f"{out_dir}/rows").select(*FLIGHT_ROW_COLUMNS)
 
 
 def ingest_feed_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -147,11 +147,22 @@ def build_departures_board(
 
 
 def publish_boards(board: DataFrame, columns: Sequence[str], out_dir: str) -> DataFrame:
-    """Write one JSON board per (hub, service_date) and read the published boards back."""
+    """Write one JSON board per (hub, service_date) and read these boards back.
+
+    Boards that the folder holds from other days, or of hubs whose new board
+    is empty, stay published but are not returned. There is one key per
+    airport, so the keys just built are few.
+    """
     spark = board.sparkSession
-    selected = board.select(*columns).repartition(*BOARD_KEYS).sortWithinPartitions(*BOARD_KEYS, "index")
-    write_board_json(selected, out_dir, BOARD_KEYS)
-    return read_board_json(spark, out_dir, schema_of(board, columns)).select(*columns)
+    selected = board.select(*columns).repartition(*BOARD_KEYS).sortWithinPartitions(*BOARD_KEYS, "index").persist()
+    try:
+        write_board_json(selected, out_dir, BOARD_KEYS)
+        built = selected.select(*BOARD_KEYS).distinct().collect()
+    finally:
+        selected.unpersist()
+    keys = F.broadcast(spark.createDataFrame(built, schema_of(board, BOARD_KEYS)))
+    published = read_board_json(spark, out_dir, schema_of(board, columns))
+    return published.join(keys, list(BOARD_KEYS), "left_semi").select(*columns)
 
 
 def arrivals_board(

@@ -24,38 +24,37 @@ def _flight_time() -> F.Column:
 
 def hall_arrivals_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """International arrivals per hub, day, hour and customs hall, from each flight's latest state."""
-    state = flight_state(spark, tables_dir, "arrival")
     t = _flight_time()
     international = derive.precleared_international()
     iab = derive.iab_flag(international)
     halls = F.filter(
         F.array(F.when(iab, F.lit("iab")), F.when(derive.fis_flag(iab), F.lit("fis"))), lambda h: h.isNotNull()
     )
+    state = flight_state(spark, tables_dir, "arrival", "hub", "status", t.alias("t"), halls.alias("halls"))
     counted = state.filter(
-        t.isNotNull() & (F.col("status").isNull() | (F.col("status") != "Cancelled"))
-    ).select("hub", F.to_date(t).alias("day"), F.hour(t).alias("hour"), F.explode(halls).alias("hall"))
+        F.col("t").isNotNull() & (F.col("status").isNull() | (F.col("status") != "Cancelled"))
+    ).select("hub", F.to_date("t").alias("day"), F.hour("t").alias("hour"), F.explode("halls").alias("hall"))
     return counted.groupBy("hub", "day", "hour", "hall").agg(F.count(F.lit(1)).alias("flights"))
 
 
 def carousel_load_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flights per hub, day, hour and carousel (trimmed, distinct per flight)."""
-    state = flight_state(spark, tables_dir, "arrival")
     t = _flight_time()
     values = F.transform(
         F.array(*[F.col(c) for c in ("baggage", "claim", "claim1", "claim2", "claim3")]), lambda v: F.trim(v)
     )
     carousels = F.array_distinct(F.filter(values, lambda v: non_blank(v)))
-    used = state.filter(t.isNotNull()).select(
-        "hub", F.to_date(t).alias("day"), F.hour(t).alias("hour"), F.explode(carousels).alias("carousel")
+    state = flight_state(spark, tables_dir, "arrival", "hub", t.alias("t"), carousels.alias("carousels"))
+    used = state.filter("t is not null").select(
+        "hub", F.to_date("t").alias("day"), F.hour("t").alias("hour"), F.explode("carousels").alias("carousel")
     )
     return used.groupBy("hub", "day", "hour", "carousel").agg(F.count(F.lit(1)).alias("flights"))
 
 
 def carousel_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Board carousel text of every flight and whether it is an international carousel."""
-    state = flight_state(spark, tables_dir, "arrival")
-    carousel = derive.desk_carousel()
-    return state.select("id", "hub", carousel.alias("carousel")).withColumn(
+    state = flight_state(spark, tables_dir, "arrival", "hub", derive.desk_carousel().alias("carousel"))
+    return state.select("id", "hub", "carousel").withColumn(
         "international_carousel", derive.international_carousel(F.col("carousel"))
     )
 
@@ -91,7 +90,7 @@ QUANTILE_ACCURACY = 10_000
 
 def delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate p50/p90/p99 arrival delay in minutes per carrier and hub."""
-    state = flight_state(spark, tables_dir, "arrival")
+    state = flight_state(spark, tables_dir, "arrival", "IATA", "hub", "status", "publishedTime", "actualtime")
     published, actual = feed_time("publishedTime"), feed_time("actualtime")
     micros = F.unix_micros(actual.cast("timestamp")) - F.unix_micros(published.cast("timestamp"))
     delays = state.filter(
@@ -105,7 +104,7 @@ def delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_origins(spark: SparkSession, tables_dir: str, top: int = 10) -> DataFrame:
     """The ``top`` origins per hub by distinct arriving flights, ties by code."""
-    state = flight_state(spark, tables_dir, "arrival").filter(F.col("dep_airport_code").isNotNull())
+    state = flight_state(spark, tables_dir, "arrival", "hub", "dep_airport_code").filter(F.col("dep_airport_code").isNotNull())
     counts = state.groupBy("hub", "dep_airport_code").agg(F.count(F.lit(1)).alias("flights"))
     w = Window.partitionBy("hub").orderBy(F.col("flights").desc(), F.col("dep_airport_code").asc())
     ranked = counts.withColumn("rank", F.row_number().over(w).cast("int"))
@@ -143,7 +142,7 @@ def codeshare_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every marketed codeshare number of a flight's latest state, mapped to the operating flight."""
     parts = []
     for direction in DIRECTIONS:
-        state = flight_state(spark, tables_dir, direction)
+        state = flight_state(spark, tables_dir, direction, "hub", "IATA", "flightnumber", "publishedTime", "codeshare")
         entries = state.select(
             "id", "hub", "IATA", "flightnumber", "publishedTime", F.posexplode("codeshare").alias("position", "cs")
         ).filter(non_blank(F.col("cs.IATA")) & non_blank(F.col("cs.flightnumber")))
@@ -158,14 +157,3 @@ def codeshare_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-__all__ = [
-    "approx_distinct_flights",
-    "carousel_flags",
-    "carousel_load_by_hour",
-    "codeshare_lookup",
-    "delay_quantiles",
-    "hall_arrivals_by_hour",
-    "top_origins",
-    "unmatched_airports",
-    "unmatched_carriers",
-]

@@ -42,7 +42,7 @@ def invalid_time_rows(spark: SparkSession, tables_dir: str, out_dir: str | None
         )
         rows = rows.withColumn("_bad", F.size("bad_fields") > 0)
         write_partitioned_parquet(rows, f"{root}/{direction}s", ["_bad"])
-        quarantined = spark.read.parquet(f"{root}/{direction}s/_bad=true")
+        quarantined = spark.read.schema(rows.schema).parquet(f"{root}/{direction}s").filter("_bad")
         found.append(
             quarantined.select(
                 F.lit(direction).alias("direction"), "snapshot_id", "seq", "id", F.explode("bad_fields").alias("b")
@@ -54,11 +54,12 @@ def invalid_time_rows(spark: SparkSession, tables_dir: str, out_dir: str | None
 def late_snapshots(spark: SparkSession, tables_dir: str, bucket_seconds: int = 3600) -> DataFrame:
     """Snapshots that landed after a newer snapshot of the same hub.
 
-    A newer snapshot that landed first was read after this one and landed
-    before it, so its read time lies between this snapshot's read and landing
-    times. Each snapshot is matched only against snapshots read in that span,
-    through hour buckets: an equi-join on (hub, bucket) instead of comparing
-    every pair of a hub's snapshots.
+    A newer snapshot that landed first was as a rule read between this one's
+    read and landing times, so each snapshot is matched with those read in
+    that span, through hour buckets: an equi-join on (hub, bucket) instead of
+    comparing every pair of a hub's snapshots. The exceptions are files whose
+    landing time lies before their own read time; what they overtook landed
+    between these two times and is found the same way.
     """
     snaps = tables.feed_snapshots(spark, tables_dir).select("snapshot_id", "hub", "snapshot_ts", "landed_at")
 
@@ -68,14 +69,17 @@ def late_snapshots(spark: SparkSession, tables_dir: str, bucket_seconds: int = 3
     span = F.when(
         F.col("landed_at") >= F.col("snapshot_ts"), F.sequence(bucket_of("snapshot_ts"), bucket_of("landed_at"))
     ).otherwise(F.array().cast("array<long>"))
-    probes = snaps.select("*", F.explode(span).alias("bucket"))
-    others = snaps.select(
-        "hub", bucket_of("snapshot_ts").alias("bucket"), F.col("snapshot_id").alias("o_id"),
-        F.col("snapshot_ts").alias("o_ts"), F.col("landed_at").alias("o_landed"),
-    )
-    newer = probes.join(others, ["hub", "bucket"]).filter(
-        (F.col("o_ts") > F.col("snapshot_ts")) & (F.col("o_landed") < F.col("landed_at"))
+    overtook = (F.col("o_ts") > F.col("snapshot_ts")) & (F.col("o_landed") < F.col("landed_at"))
+    others = snaps.select("hub", F.col("snapshot_ts").alias("o_ts"), F.col("landed_at").alias("o_landed"))
+    usual = snaps.select("*", F.explode(span).alias("bucket")).join(
+        others.withColumn("bucket", bucket_of("o_ts")), ["hub", "bucket"]
+    ).filter(overtook)
+    early = others.filter("o_landed < o_ts").withColumn(
+        "bucket", F.explode(F.sequence(bucket_of("o_landed"), bucket_of("o_ts")))
     )
+    found = (F.col("landed_at") >= F.col("snapshot_ts")) & (bucket_of("o_ts") <= bucket_of("landed_at"))
+    rare = snaps.withColumn("bucket", bucket_of("landed_at")).join(early, ["hub", "bucket"]).filter(overtook & ~found)
+    newer = usual.unionByName(rare)
     return newer.groupBy("snapshot_id", "hub", "snapshot_ts", "landed_at").agg(
         F.count(F.lit(1)).alias("newer_landed")
     ).select(

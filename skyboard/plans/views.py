@@ -102,7 +102,7 @@ def matches_columns(patterns: Mapping[str, str], regex: bool) -> Column:
             continue
         text = F.coalesce(F.col(column).cast("string"), F.lit(""))
         if regex:
-            test = text.rlike("(?i)" + pattern)
+            test = text.rlike("(?iu)" + pattern)
         else:
             test = F.upper(text).contains(F.lit(pattern.upper()))
         cond = cond & test

@@ -34,7 +34,8 @@ def read_board_json(spark: SparkSession, path: str, schema: T.StructType) -> Dat
 
 
 def write_partitioned_parquet(df: DataFrame, path: str, keys: Sequence[str], mode: str = "overwrite") -> None:
-    writer = df.write.mode(mode)
+    """Write a whole dataset: an overwrite replaces it, folders of keys that are gone included."""
+    writer = df.write.mode(mode).option("partitionOverwriteMode", "static")
     if keys:
         writer = writer.partitionBy(*keys)
     writer.parquet(path)
@@ -42,7 +43,7 @@ def write_partitioned_parquet(df: DataFrame, path: str, keys: Sequence[str], mod
 
 def replace_table(df: DataFrame, path: str) -> None:
     """Full refresh of a stored table: the new version replaces the old in one commit."""
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
 
 
 def write_csv_with_header(df: DataFrame, path: str, header: Sequence[str]) -> None:

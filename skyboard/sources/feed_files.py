@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from skyboard.functions.nested import one_json_value
 from skyboard.functions.times import feed_time
 from skyboard.sources.schemas import RAW_FLIGHT_KEYS
 
@@ -31,13 +32,13 @@ def quarantine_reason(body: Column) -> Column:
     return (
         F.when(body.isNull(), F.lit("null body"))
         .when(F.trim(body) == "", F.lit("empty body"))
-        .when(F.json_object_keys(body).isNull(), F.lit("not a JSON object"))
+        .when(F.json_object_keys(body).isNull() | ~one_json_value(body), F.lit("not a JSON object"))
     )
 
 
 def integer_text(c: Column) -> Column:
     """A whole number written as digits (optionally signed), else null."""
-    return F.when(c.rlike(r"^-?[0-9]+$"), c.try_cast("bigint"))
+    return F.when(c.rlike(r"^-?[0-9]+\z"), c.try_cast("bigint"))
 
 
 def with_reason(files: DataFrame) -> DataFrame:

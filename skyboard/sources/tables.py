@@ -59,3 +59,9 @@ def feed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def code_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "code_pages")
+
+
+def empty_feed(spark: SparkSession, direction: str) -> DataFrame:
+    """A feed without rows, with its snapshots' hub and time: gives the columns of what is built from it."""
+    name = "feed_arrivals" if direction == "arrival" else "feed_departures"
+    return spark.createDataFrame([], TABLES[name]).selectExpr("*", "'' as hub", "cast(null as timestamp_ntz) as snapshot_ts")
