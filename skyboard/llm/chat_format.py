@@ -52,21 +52,20 @@ def _chosen_paths(messages: DataFrame, branches: int) -> DataFrame:
     largest = messages.groupBy("conv_id").count().agg(F.max("count")).first()[0] or 0
     jumps = []
     while len(jumps) <= largest.bit_length() and jump.filter("up is not null").limit(1).count():
-        jumps.append(jump.select("conv_id", "id", "up"))
+        climbing = jump.filter("up is not null")  # those that reached their root need no further join
+        jumps.append(climbing.select("conv_id", "id", "up"))
         above = jump.select("conv_id", F.col("id").alias("up"), F.col("up").alias("next"), F.col("depth").alias("d"), F.col("total").alias("t"))
-        jump = staged(
-            jump.join(above, ["conv_id", "up"], "left").select(
-                "conv_id", "id", F.col("next").alias("up"), (F.col("depth") + F.coalesce("d", F.lit(0))).alias("depth"),
-                (F.col("total") + F.coalesce("t", F.lit(0.0))).alias("total"),
-            ), "replies"
+        climbed = climbing.join(above, ["conv_id", "up"]).select(
+            "conv_id", "id", F.col("next").alias("up"), (F.col("depth") + F.col("d")).alias("depth"), (F.col("total") + F.col("t")).alias("total")
         )
+        jump = staged(jump.filter("up is null").select("conv_id", "id", "up", "depth", "total").union(climbed), "replies")
     rooted = jump.filter("up is null").drop("up")
     answered = messages.select("conv_id", F.col("parent").alias("id")).filter("id is not null").distinct()
     order = Window.partitionBy("conv_id").orderBy(F.desc("total"), F.desc("depth"), "id")
     leaves = rooted.join(answered, ["conv_id", "id"], "left_anti").withColumn("branch", F.row_number().over(order))
     path = leaves.filter(F.col("branch") <= branches).select("conv_id", "branch", "id")
     for up in reversed(jumps):
-        path = staged(path.union(path.join(up, ["conv_id", "id"]).filter("up is not null").select("conv_id", "branch", "up")).distinct(), "paths")
+        path = staged(path.union(path.join(up, ["conv_id", "id"]).select("conv_id", "branch", "up")).distinct(), "paths")
     return path.join(rooted.select("conv_id", "id", "depth"), ["conv_id", "id"])
 
 
