@@ -21,6 +21,12 @@ def codeshares_complete(codeshare: Column | str, sep: str = ", ") -> Column:
     return F.coalesce(joined, F.lit(""))
 
 
+def ticket_number(iata: Column | str, number: Column | str) -> Column:
+    """A flight number as compared with tickets: upper case, no spaces; null when a part is blank."""
+    whole = F.upper(F.replace(F.concat(col_of(iata), col_of(number)), F.lit(" "), F.lit("")))
+    return F.when(non_blank(iata) & non_blank(number), whole)
+
+
 def codeshares_all(codeshare: Column | str, sep: str) -> Column:
     """Every entry as code and number, a missing part as ``''``; ``''`` for none."""
     cs = col_of(codeshare)

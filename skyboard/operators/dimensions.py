@@ -21,6 +21,7 @@ from skyboard.functions.times import non_blank
 from skyboard.operators.feed import latest_by_key
 from skyboard.sinks import replace_table
 from skyboard.sources import tables
+from skyboard.sources.code_files import airline_file, airport_file
 
 
 def _null_marker(c: str) -> Column:
@@ -134,3 +135,27 @@ def airline_lookup_of(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def airport_lookup_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return airport_lookup(tables.airport_codes(spark, tables_dir))
+
+
+def refresh_codes(spark: SparkSession, airline_csv: str, airport_csv: str, out_dir: str | None = None) -> DataFrame:
+    """Replace both stored lookups from their landed CSV files; the later record of a code wins.
+
+    Returns the rows of both, told apart by ``kind``; empty fields are null.
+    """
+    root = out_dir or new_work_dir(spark, "code-lookups")
+    airports = airport_file(spark, airport_csv).drop("id").withColumnRenamed("record", "id")
+    airline = _stored(spark, airline_lookup(airline_file(spark, airline_csv)), f"{root}/airlines", "")
+    airport = _stored(spark, airport_lookup(airports), f"{root}/airports", "")
+
+    def text(c: str) -> Column:
+        return F.nullif(F.col(c), F.lit("")).alias(c.lower())
+
+    first = airline.select(
+        F.lit("airline").alias("kind"), F.col("IATA").alias("code"), F.col("line_no").alias("record"), text("Name"),
+        text("ICAO"), "alliance",
+    )
+    second = airport.select(
+        F.lit("airport").alias("kind"), F.col("iata_code").alias("code"), F.col("id").alias("record"), text("name"),
+        text("dom_int"), text("local_code"), text("municipality"),
+    )
+    return first.unionByName(second, allowMissingColumns=True)

@@ -15,15 +15,17 @@ from pyspark.sql import functions as F
 from skyboard.config import checkpoint_root
 
 
-def current_snapshots(snapshots: DataFrame, as_of: Column) -> DataFrame:
+def current_snapshots(snapshots: DataFrame, as_of: Column | None) -> DataFrame:
     """Each hub's current snapshot: the latest ``snapshot_ts <= as_of``, ties to the greater id.
 
+    Without ``as_of`` it is the latest of all.
+
     One row per hub (hub, snapshot_id, snapshot_ts). A partial + final
     aggregate, so a hub with many polls never gathers in one task.
     """
     latest = F.max_by(F.struct("snapshot_id", "snapshot_ts"), F.struct("snapshot_ts", "snapshot_id"))
     return (
-        snapshots.filter(F.col("snapshot_ts") <= as_of)
+        (snapshots if as_of is None else snapshots.filter(F.col("snapshot_ts") <= as_of))
         .groupBy("hub")
         .agg(latest.alias("s"))
         .select("hub", F.col("s.snapshot_id").alias("snapshot_id"), F.col("s.snapshot_ts").alias("snapshot_ts"))

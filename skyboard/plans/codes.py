@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from skyboard import rules
 from skyboard.config import new_work_dir
-from skyboard.operators.feed import latest_by_key
-from skyboard.sinks import write_csv_with_header
+from skyboard.operators.feed import global_positions, latest_by_key
+from skyboard.sinks import write_csv_file
 from skyboard.sources import tables
 from skyboard.sources.html_tables import extract_html_tables
 
@@ -79,6 +79,28 @@ def export_airline_codes(spark: SparkSession, tables_dir: str, out_dir: str | No
     """
     rows = export_rows(extract_code_tables(spark, tables_dir))
     path = out_dir or new_work_dir(spark, "airline-codes-csv")
-    ordered = rows.orderBy("page_id", "table_no", "row_no").select("IATA", "ICAO", "airline_name")
-    write_csv_with_header(ordered, path, EXPORT_HEADER)
+    write_csv_file(rows, path, ["page_id", "table_no", "row_no"], EXPORT_HEADER)
     return rows
+
+
+DETAIL_COLUMNS = ["IATA", "ICAO", "name", "callsign", "country"]
+
+
+def detail_rows(rows: DataFrame, override: dict = rules.AIRLINE_OVERRIDE) -> DataFrame:
+    """Scraped rows that have both codes, numbered by ``line`` in page order, then the manual row."""
+    place = ["page_id", "table_no", "row_no"]
+    cells = [F.coalesce(_cell(i), F.lit("")).alias(c) for i, c in enumerate(DETAIL_COLUMNS)]
+    scraped = rows.select(F.lit(0).alias("manual"), *place, *cells).filter(
+        ~F.lower("IATA").isin("", "n/a") & ~F.lower("ICAO").isin("", "n/a")
+    )
+    last = [(1, 0, 0, 0, *[override[c] for c in DETAIL_COLUMNS])]
+    both = scraped.union(rows.sparkSession.createDataFrame(last, scraped.schema))
+    numbered = global_positions(both, [F.col("manual"), *map(F.col, place)], "line")
+    return numbered.select(F.col("line").cast("long").alias("line"), *DETAIL_COLUMNS)
+
+
+def airline_details_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the scraped airlines with call sign and country as one CSV file without a header."""
+    lines = detail_rows(extract_code_tables(spark, tables_dir, min_cells=len(DETAIL_COLUMNS)))
+    write_csv_file(lines, out_dir or new_work_dir(spark, "airline-details-csv"), ["line"])
+    return lines

@@ -17,9 +17,11 @@ from skyboard.sources.schemas import ARRIVAL_SCALARS, DEPARTURE_SCALARS
 DIRECTIONS = ("arrival", "departure")
 
 
-def feed_with_snapshots(spark: SparkSession, tables_dir: str, direction: str) -> DataFrame:
+def feed_with_snapshots(spark: SparkSession, tables_dir: str, direction: str, feed: str = "feed") -> DataFrame:
     """Every feed row of a direction with its snapshot's hub and time."""
-    return with_snapshot(tables.feed_rows(spark, tables_dir, direction), tables.feed_snapshots(spark, tables_dir))
+    return with_snapshot(
+        tables.feed_rows(spark, tables_dir, direction, feed), tables.feed_snapshots(spark, tables_dir, feed)
+    )
 
 
 TYPED_COLUMNS = [
@@ -95,12 +97,14 @@ CURRENT_DEPARTURE_COLUMNS = ["snapshot_id", "seq", "snapshot_ts", "hub", *DEPART
                              "international", "codeshare", "aircraftInfo", "departureInfo"]
 
 
-def flight_state(spark: SparkSession, tables_dir: str, direction: str, *columns: str | Column) -> DataFrame:
+def flight_state(
+    spark: SparkSession, tables_dir: str, direction: str, *columns: str | Column, feed: str = "feed"
+) -> DataFrame:
     """Latest state per flight id over all snapshots of a direction.
 
     With ``columns``, only these are read and carried through the aggregation, next to the flight's id.
     """
-    rows = feed_with_snapshots(spark, tables_dir, direction)
+    rows = feed_with_snapshots(spark, tables_dir, direction, feed)
     if columns:
         rows = rows.select("id", "snapshot_ts", "snapshot_id", "seq", *columns)
     return current_state(rows)

@@ -37,10 +37,17 @@ DEPARTURES_BOARD_COLUMNS = [
 BOARD_KEYS = ["hub", "service_date"]
 
 
-def current_feed(spark: SparkSession, tables_dir: str, direction: str, as_of: Column) -> DataFrame:
+def current_feed(
+    spark: SparkSession, tables_dir: str, direction: str, as_of: Column | None = None, feed: str = "feed"
+) -> DataFrame:
     """Feed rows of each hub's current snapshot at ``as_of`` (copies not yet removed)."""
-    chosen = current_snapshots(tables.feed_snapshots(spark, tables_dir), as_of)
-    return rows_of_snapshots(tables.feed_rows(spark, tables_dir, direction), chosen)
+    chosen = current_snapshots(tables.feed_snapshots(spark, tables_dir, feed), as_of)
+    return rows_of_snapshots(tables.feed_rows(spark, tables_dir, direction, feed), chosen)
+
+
+def latest_clock(spark: SparkSession, tables_dir: str, feed: str = "feed") -> datetime | None:
+    """The time of the newest snapshot of all hubs."""
+    return tables.feed_snapshots(spark, tables_dir, feed).agg(F.max("snapshot_ts")).first()[0]
 
 
 def _aircraft_columns(rows: DataFrame) -> list[Column]:
@@ -118,15 +125,19 @@ def number_board(board: DataFrame, keys: Sequence[str] = BOARD_KEYS, tie: Sequen
     return number_rows(board, list(keys), order, "index").drop("_order")
 
 
-def arrivals_board_frame(rows: DataFrame, as_of: Column, service_date: Column) -> DataFrame:
+def arrivals_board_frame(
+    rows: DataFrame, as_of: Column, service_date: Column, keep: Sequence[str] = ()
+) -> DataFrame:
     """Board of already-selected snapshot rows: day filter, columns, numbering."""
     today = published_on(rows, service_date)
-    return number_board(arrival_board_columns(today, as_of).withColumn("service_date", service_date))
+    return number_board(arrival_board_columns(today, as_of, keep=keep).withColumn("service_date", service_date))
 
 
-def departures_board_frame(rows: DataFrame, as_of: Column, service_date: Column) -> DataFrame:
+def departures_board_frame(
+    rows: DataFrame, as_of: Column, service_date: Column, keep: Sequence[str] = ()
+) -> DataFrame:
     today = published_on(rows, service_date)
-    return number_board(departure_board_columns(today, as_of).withColumn("service_date", service_date))
+    return number_board(departure_board_columns(today, as_of, keep).withColumn("service_date", service_date))
 
 
 def build_arrivals_board(

@@ -43,6 +43,7 @@ class Page:
     columns: tuple[tuple[str, str], ...]
     links: dict[str, str] = field(default_factory=dict)
     row_class: str | None = None
+    row_color: str | None = None
 
 
 WAYFINDING_PAGE = Page(
@@ -132,7 +133,10 @@ def _cell(page: Page, column: str) -> Column:
 
 def row_html(page: Page) -> Column:
     css = html_escape(F.regexp_replace(F.col(page.row_class), r"\s+", "")) if page.row_class else F.lit("")
-    return F.concat(F.lit('<tr class="'), css, F.lit('">'), *[_cell(page, c) for _, c in page.columns], F.lit("</tr>"))
+    color = F.lit("")
+    if page.row_color:
+        color = F.coalesce(F.concat(F.lit('" style="background:'), F.col(page.row_color)), color)
+    return F.concat(F.lit('<tr class="'), css, color, F.lit('">'), *[_cell(page, c) for _, c in page.columns], F.lit("</tr>"))
 
 
 def render_pages(board: DataFrame, page: Page, clock: Column) -> DataFrame:

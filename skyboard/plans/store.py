@@ -15,7 +15,8 @@ from skyboard.operators.dimensions import airline_table_rows
 from skyboard.operators.feed import distinct_rows, global_positions, latest_by_key, with_snapshot
 from skyboard.sinks import replace_table
 from skyboard.sources import tables
-from skyboard.sources.schemas import ARRIVAL_SCALARS
+from skyboard.sources.archive import archived_arrivals, archived_files
+from skyboard.sources.schemas import ARRIVAL_SCALARS, ARRIVALS_STORE
 
 STORE_COLUMNS = [
     *ARRIVAL_SCALARS, "incustoms", "international", "codeshare", "aircraft_code", "tail_number", "weight_class",
@@ -65,6 +66,24 @@ def arrivals_store_upsert(spark: SparkSession, tables_dir: str, out_dir: str | N
     return spark.read.parquet(version).select(*STORE_COLUMNS)
 
 
+def rebuild_store(spark: SparkSession, archive_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build the stored arrivals anew from archived feed files alone.
+
+    Files that are not one JSON array and arrivals without id or carrier are
+    written apart. The order in which files are read changes nothing, nor
+    does a file that was archived twice.
+    """
+    root = out_dir or new_work_dir(spark, "rebuilt-store")
+    files = archived_files(spark, archive_dir)
+    replace_table(files.filter("arrivals is null").drop("arrivals"), f"{root}/quarantine")
+    feed = archived_arrivals(files)
+    rejected = F.col("id").isNull() | blank("IATA")
+    replace_table(feed.filter(rejected), f"{root}/rejected")
+    empty = spark.createDataFrame([], ARRIVALS_STORE)
+    replace_table(upsert(empty, store_rows(feed.filter(~rejected))), f"{root}/store")
+    return spark.read.schema(ARRIVALS_STORE).parquet(f"{root}/store").select(*STORE_COLUMNS)
+
+
 REPORT_COLUMNS = [
     "position", "id", "line_no", "IATA", "ICAO", "flightnumber", "arrivaltime", "actual_gate", "mod_claim",
     "status2", "equipment_history", "FlightawareURL", "FlightawareURLHistory", "TimeDifference",

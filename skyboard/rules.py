@@ -79,3 +79,9 @@ PAGE_SIZE = 600
 # Default clock of the batch entry points: a mid-afternoon moment inside the
 # span of the stored feeds. Operators never read the wall clock.
 DEFAULT_AS_OF = datetime(2026, 3, 15, 15, 0, 0)
+
+# Time zones of the hubs; a hub whose zone is none of these is on the first one's clock.
+HUB_ZONES = ("America/New_York", "America/Chicago", "America/Denver", "America/Phoenix", "America/Los_Angeles")
+
+# Row colors of the afternoon hall pages by feed status.
+HALL_COLORS = {"InAir": "#ADDFFF", "Landed": "#AF9B60", "InGate": "#22CE83", "Cancelled": "#ff4d4d"}

@@ -46,17 +46,18 @@ def replace_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
 
 
-def write_csv_with_header(df: DataFrame, path: str, header: Sequence[str]) -> None:
-    """One CSV file with a header row; fields with commas or quotes are quoted."""
-    renamed = df.toDF(*header)
-    (
-        renamed.coalesce(1)
-        .write.mode("overwrite")
-        .option("header", "true")
-        .option("quote", '"')
-        .option("escape", '"')
-        .csv(path)
-    )
+# Quotes are doubled; backslashes and outer spaces are plain text.
+CSV_OPTIONS = {
+    "quote": '"', "escape": '"', "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
+
+
+def write_csv_file(df: DataFrame, path: str, order: Sequence[str], header: Sequence[str] | None = None) -> None:
+    """One CSV file in the order of ``order``, whose columns are not written; for lists of a bounded size."""
+    rows = df.repartition(1).sortWithinPartitions(*order).drop(*order)
+    rows = rows.toDF(*header) if header else rows
+    rows.write.mode("overwrite").options(header=bool(header), **CSV_OPTIONS).csv(path)
 
 
 def write_text(df: DataFrame, path: str, column: str, keys: Sequence[str] = ()) -> None:

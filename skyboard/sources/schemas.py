@@ -30,6 +30,9 @@ FEED_SNAPSHOTS = _struct(
     ("snapshot_id", L), ("hub", S), ("snapshot_ts", TS), ("landed_at", TS), ("file_name", S)
 )
 
+# Polls made through the day also carry the hub's time zone.
+POLL_SNAPSHOTS = T.StructType([*FEED_SNAPSHOTS.fields, T.StructField("zone", S)])
+
 # The scalar arrival fields in feed order.
 ARRIVAL_SCALARS = [
     "id", "IATA", "flightnumber", "airline", "airportcode", "dep_airport_code", "city",
@@ -100,6 +103,9 @@ TABLES = {
     "feed_snapshots": FEED_SNAPSHOTS,
     "feed_arrivals": FEED_ARRIVALS,
     "feed_departures": FEED_DEPARTURES,
+    "poll_snapshots": POLL_SNAPSHOTS,
+    "poll_arrivals": FEED_ARRIVALS,
+    "poll_departures": FEED_DEPARTURES,
     "arrivals_store": ARRIVALS_STORE,
     "status_docs": STATUS_DOCS,
     "feed_files": FEED_FILES,

@@ -26,15 +26,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(tables_dir, name))
 
 
-def feed_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "feed_snapshots")
+def feed_snapshots(spark: SparkSession, tables_dir: str, feed: str = "feed") -> DataFrame:
+    """Snapshots of a feed: ``feed`` holds the whole history, ``poll`` the polls made through the day."""
+    return read_table(spark, tables_dir, f"{feed}_snapshots")
 
 
-def feed_rows(spark: SparkSession, tables_dir: str, direction: str) -> DataFrame:
+def feed_rows(spark: SparkSession, tables_dir: str, direction: str, feed: str = "feed") -> DataFrame:
     """Feed rows of one direction: ``arrival`` or ``departure``."""
     if direction not in ("arrival", "departure"):
         raise ValueError(f"direction must be 'arrival' or 'departure', not {direction!r}")
-    return read_table(spark, tables_dir, "feed_arrivals" if direction == "arrival" else "feed_departures")
+    return read_table(spark, tables_dir, f"{feed}_{direction}s")
 
 
 def airline_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
