@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = (
     "feed_snapshots", "feed_arrivals", "feed_departures", "arrivals_store", "status_docs", "feed_files",
-    "airline_codes", "airport_codes", "code_pages",
+    "airline_codes", "airport_codes", "code_pages", "poll_snapshots", "poll_arrivals", "poll_departures",
 )
 
 

@@ -4,7 +4,7 @@ import pytest
 
 from compare import assert_same_rows
 from skyboard.operators import dimensions
-from skyboard.plans import history, live, metrics, quality
+from skyboard.plans import history, live, metrics, operations, quality
 from skyboard.reference_sql import reference_sql
 
 QUERIES = {
@@ -28,6 +28,9 @@ QUERIES = {
     "unmatched_airports": metrics.unmatched_airports,
     "carousel_flags": metrics.carousel_flags,
     "hall_arrivals_by_hour": metrics.hall_arrivals_by_hour,
+    "hub_day_summary": operations.hub_day_summary,
+    "gate_conflicts": operations.gate_conflicts,
+    "late_inbound_aircraft": operations.late_inbound_aircraft,
 }
 
 
