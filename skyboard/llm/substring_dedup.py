@@ -26,6 +26,8 @@ PERIOD, COVER = 7, (0, 1, 3)
 ANCHOR_BITS = 28
 #: Anchors that a task holds before it sends them.
 HELD = 4_000_000
+#: Bytes of text hashed at a time; the arrays for it take some fifty times as much.
+CHUNK = 1_000_000
 BASE = 0x9E3779B97F4A7C15
 BLANK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
@@ -106,7 +108,7 @@ def repeated_anchors(docs: DataFrame, size: int) -> np.ndarray:
             owner, coded, again = zip(*rows, strict=True) if rows else ([], [], [])
             return pa.RecordBatch.from_arrays([pa.array(owner, pa.int64()), pa.array(coded, pa.binary()), pa.array(again, pa.bool_())], ["owner", "coded", "twice"])
 
-        for _, texts in text_chunks(batches):
+        for _, texts in text_chunks(batches, CHUNK):
             held.append(_anchors(Words(texts), size)[1] >> np.uint64(16) << np.uint64(16))
             if sum(map(len, held)) > HELD:
                 yield flush()
@@ -134,7 +136,7 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(repeated_anchors(docs, size))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, texts in text_chunks(batches):
+        for ids, texts in text_chunks(batches, CHUNK):
             words = Words(texts)
             at, hashes = _anchors(words, size)
             bit = (hashes >> np.uint64(64 - ANCHOR_BITS)).astype(np.int64)
