@@ -6,7 +6,8 @@ whose gram is unique are done with, and so are those whose whole surroundings
 recur. The rest, mostly at the ends of repeated passages, meet by gram: the
 suffixes that start at the anchors are sorted, and their common prefixes,
 combined with how far the bytes before the anchors agree, tell exactly which
-strings recur.
+strings recur. Around a gram that is too common for one task to compare, every
+string is counted on its own instead.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from skyboard.llm.substring_dedup import BASE, _mix, _Powers
 
 #: Bits of a position in the packed minimum; the others hold the start of a gram's hash.
 PLACE_BITS = 36
+#: Anchors of one gram that a task sorts together.
+TOGETHER = 50_000
 
 
 def anchors(texts: list[str], length: int, gram: int) -> tuple[np.ndarray, ...]:
@@ -154,7 +157,7 @@ def _compared(zones: DataFrame, length: int, gram: int) -> DataFrame:
             held = batch if held is None else pa.Table.from_batches([held, batch]).combine_chunks().to_batches()[0]
             grams = held["gram"].to_numpy()
             cut = int(np.searchsorted(grams, grams[-1])) if len(grams) else 0
-            if cut > 50_000:
+            if cut > TOGETHER:
                 yield work(held.slice(0, cut))
                 held = held.slice(cut)
         if held is not None and held.num_rows:
@@ -174,22 +177,56 @@ def _compared(zones: DataFrame, length: int, gram: int) -> DataFrame:
     return met.mapInArrow(run, "id bigint, start bigint, end bigint")
 
 
-def repeated_spans(docs: DataFrame, length: int, gram: int) -> DataFrame:
+def _counted(zones: DataFrame, length: int) -> DataFrame:
+    """What ``_compared`` finds, by counting each string: no task holds the anchors of a gram or the places of a string."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 2_000):
+                yield strings(batch.slice(start, 2_000))
+
+    def strings(rows: pa.RecordBatch) -> pa.RecordBatch:
+        place, most, least = (rows[c].to_numpy().astype(np.int64) for c in ("place", "low", "high"))
+        data = np.frombuffer(b"".join(rows["bytes"].to_pylist()), np.uint8)
+        count = most - least + 1
+        row = np.repeat(np.arange(len(place)), count)
+        ahead = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+        at = np.cumsum(np.r_[0, count + length - 1])[row] + ahead
+        up, down = _Powers.get(len(data) + 1)
+        sums = np.r_[np.uint64(0), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:-1], dtype=np.uint64)]
+        hashes = _mix((sums[at + length] - sums[at]) * down[at])
+        return pa.RecordBatch.from_pydict({
+            "string": hashes.view(np.int64), "id": rows["id"].to_numpy()[row], "place": place[row], "start": (place - most)[row] + ahead,
+        })
+
+    found = zones.mapInArrow(run, "string bigint, id bigint, place bigint, start bigint")
+    recurring_strings = found.groupBy("string").count().filter("count > 1").select("string")
+    # The strings of an anchor overlap, so the first and the last that recur tell what they cover.
+    spans = found.join(recurring_strings, "string").groupBy("id", "place").agg(F.min("start").alias("start"), (F.max("start") + length).alias("end"))
+    return spans.select("id", "start", "end")
+
+
+def repeated_spans(docs: DataFrame, length: int, gram: int, together: int = TOGETHER) -> DataFrame:
     """(id, spans): start and end of the bytes covered by strings of ``length`` bytes that occur more than once."""
     zones = staged(_zones(docs, length, gram), "suffix-anchors")
-    place = F.struct("gram", "place", "low", "high")
-    wanted = staged(zones.filter("needed").groupBy("id").agg(F.collect_list(place).alias("zones")), "suffix-wanted")
+    needed = zones.filter("needed")
+    common = may_be_in(docs.sparkSession, "gram", needed.groupBy("gram").count().filter(F.col("count") > together))
+    place = F.struct("gram", "place", "low", "high", "common")
+    wanted = staged(needed.withColumn("common", common).groupBy("id").agg(F.collect_list(place).alias("zones")), "suffix-wanted")
     raw = F.col("text").cast("binary")
     cut = F.transform("zones", lambda z: F.struct(
-        *(z[c].alias(c) for c in ("gram", "place", "low", "high")),
+        *(z[c].alias(c) for c in ("gram", "place", "low", "high", "common")),
         F.substring(raw, (z["place"] - z["low"] + 1).cast("int"), (z["low"] - z["high"] + length).cast("int")).alias("bytes"),
     ))
     texts = only_possible(docs, "id", wanted).join(wanted, "id").select("id", F.explode(cut).alias("z")).select("id", "z.*")
     whole = zones.filter("whole").select("id", (F.col("place") - F.col("low")).alias("start"), (F.col("place") - F.col("high") + length).alias("end"))
-    return whole.union(_compared(texts, length, gram)).groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    compared, counted = _compared(texts.filter("not common"), length, gram), _counted(texts.filter("common"), length)
+    return whole.union(compared).union(counted).groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
-def remove_recurring(docs: DataFrame, length: int = 200, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_recurring(
+    docs: DataFrame, length: int = 200, id_col: str = "doc_id", text_col: str = "text", together: int = TOGETHER
+) -> DataFrame:
     """Every row's UTF-8 bytes without those of strings that occur more than once.
 
     A byte goes if a string of ``length`` bytes that covers it also starts
@@ -197,10 +234,12 @@ def remove_recurring(docs: DataFrame, length: int = 200, id_col: str = "doc_id",
     are judged on the texts as given and never cross texts. Returns the id
     (a unique integer), ``n_bytes``, ``n_removed``, ``n_spans`` (unbroken
     runs removed) and ``kept``, the other bytes. Null texts are empty. Other
-    columns are ignored; an empty table gives an empty one.
+    columns are ignored; an empty table gives an empty one. ``together`` bounds
+    the places with a common gram that one task compares; it doesn't change the
+    result.
     """
     rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text"))
-    spans = staged(repeated_spans(rows, length, gram=length * 9 // 25), "suffix-spans")
+    spans = staged(repeated_spans(rows, length, gram=length * 9 // 25, together=together), "suffix-spans")
     touched = may_be_in(docs.sparkSession, "id", spans)
     both = rows.filter(touched).join(spans, "id", "left").select("id", "text", F.col("spans.start").alias("start"), F.col("spans.end").alias("end"))
     none = F.lit(None).cast("array<bigint>")

@@ -109,7 +109,8 @@ def test_suffix_order_and_prefixes():
     assert all(rows[a][:n].tobytes() == rows[b][:n].tobytes() for a, b, n in zip(order, order[1:], shared[1:], strict=False))
 
 
-def test_bytes_of_recurring_strings_go(spark, rows):
+@pytest.mark.parametrize("together", [50_000, 5])
+def test_bytes_of_recurring_strings_go(spark, rows, together):
     raw = {k: (t or "").encode() for k, t, *_ in rows}
     count = Counter(r[i : i + 200] for r in raw.values() for i in range(len(r) - 199))
     want = {}
@@ -120,7 +121,7 @@ def test_bytes_of_recurring_strings_go(spark, rows):
                 gone[i : i + 200] = True
         runs = int((gone[1:] & ~gone[:-1]).sum() + gone[0])
         want[k] = (len(r), int(gone.sum()), runs, np.frombuffer(r, np.uint8)[~gone[:-1]].tobytes())
-    got = remove_recurring(spark.createDataFrame(rows, SCHEMA)).collect()
+    got = remove_recurring(spark.createDataFrame(rows, SCHEMA), together=together).collect()
     assert {r[0]: (*r[1:4], bytes(r[4])) for r in got} == want
 
 
