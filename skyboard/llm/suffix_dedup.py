@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from skyboard.llm.common import may_be_in, only_possible, read, staged, text_chunks
 from skyboard.llm.deep_shallow import common_prefixes, sort_suffixes
-from skyboard.llm.substring_dedup import BASE, _mix, _Powers
+from skyboard.llm.substring_dedup import BASE, CHUNK, _mix, _Powers
 
 #: Bits of a position in the packed minimum; the others hold the start of a gram's hash.
 PLACE_BITS = 36
@@ -107,7 +107,7 @@ def _zones(docs: DataFrame, length: int, gram: int) -> DataFrame:
     """Anchors whose gram recurs: where they lie, whether all around them recurs too, and whether their bytes are needed."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, texts in text_chunks(batches):
+        for ids, texts in text_chunks(batches, CHUNK):
             own, place, low, high, grams, around = anchors(texts, length, gram)
             yield pa.RecordBatch.from_pydict({
                 "gram": grams.view(np.int64), "around": around.view(np.int64), "id": np.array(ids, np.int64)[own],
