@@ -38,9 +38,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     folder under the warehouse directory; on a cluster, name a shared folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
+    if not root:  # a running session can't be given the setting
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
-        spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -16,10 +16,9 @@ def data_root() -> Path:
 def spark():
     from skyboard.config import build_session
 
-    conf = {"spark.sql.shuffle.partitions": "8"}
+    # Without spark.checkpoint.dir, intermediate tables go below the warehouse folder.
+    conf = {"spark.sql.shuffle.partitions": "8", "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="skyboard-warehouse-")}
     session = build_session("local[4]", "skyboard-tests", **conf)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="skyboard-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
