@@ -8,7 +8,7 @@ import pytest
 
 from skyboard.llm.chat_format import format_conversations, learned_texts, replies_of_turns, turns_of
 from skyboard.llm.packing import pack_documents, pack_remainders
-from skyboard.llm.piece_lattice import decode_ids, encode_texts, piece_table
+from skyboard.llm.piece_lattice import decode_ids, encode_texts, encoded_documents, piece_table
 from skyboard.llm.token_counts import count_tokens
 from skyboard.llm.topk_search import exact_top_k
 from skyboard.llm.toxicity import fit, label_model, score
@@ -67,8 +67,16 @@ def test_pieces_spell_the_texts(spark, texts):
     pieces = piece_table(spark, _tokenizer("piece_bpe_32k.model"))
     texts = [t for t in texts[:80] + texts[-5:] if not t or "\x00" not in t and "▁" not in t]
     coded = encode_texts(_table(spark, texts), pieces)
-    back = {r.doc_id: r.text for r in decode_ids(coded, pieces, "doc_id").collect()}
-    assert {k: back.get(k, " ")[1:] for k in range(len(texts))} == dict(enumerate(t or "" for t in texts))
+    back = {r.doc_id: r.text for r in decode_ids(coded, pieces).collect()}
+    assert back == dict(enumerate(t or "" for t in texts))
+
+
+def test_every_document_is_encoded_and_decoded(spark, out_dir):
+    rows = [(1, "the cat  sat"), (1, "another text"), (None, "no id"), (None, "none either"), (4, None), (5, "")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{out_dir}/documents.parquet")
+    got = encoded_documents(spark, out_dir).collect()
+    assert sorted((str(r.doc_id), r.text) for r in got) == sorted((str(k), t or "") for k, t in rows)
+    assert all(bool(r.ids) == bool(r.text) for r in got)
 
 
 def test_top_k_equals_brute_force(spark):
