@@ -71,6 +71,26 @@ def test_pieces_spell_the_texts(spark, texts):
     assert back == dict(enumerate(t or "" for t in texts))
 
 
+@pytest.mark.parametrize("kind", ["bpe", "unigram"])
+def test_ids_equal_the_library(spark, out_dir, kind):
+    import sentencepiece
+
+    path = _tokenizer("piece_bpe_32k.model")
+    if kind == "unigram":
+        path = f"{out_dir}/unigram.model"
+        rng = random.Random(3)
+        lines = [" ".join("".join(rng.choices(["ta", "st", "es", "in", "form", "a"], k=3)) for _ in range(8)) for _ in range(300)]
+        with open(path, "wb") as model:
+            sentencepiece.SentencePieceTrainer.train(
+                sentence_iterator=iter(lines), model_writer=model, model_type="unigram", vocab_size=330, byte_fallback=True,
+                normalization_rule_name="identity", remove_extra_whitespaces=False, hard_vocab_limit=False, minloglevel=2,
+            )
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    texts = ["Thatstes informationally", "  two  spaces ", "aaaaaaa tastes", "日本 é😀x", "unbelievable misspelllings xqzt", "12-34's\n"]
+    got = encode_texts(_table(spark, texts), piece_table(spark, path)).collect()
+    assert {r.doc_id: r.ids for r in got} == {k: library.encode(t) for k, t in enumerate(texts)}
+
+
 def test_every_document_is_encoded_and_decoded(spark, out_dir):
     rows = [(1, "the cat  sat"), (1, "another text"), (None, "no id"), (None, "none either"), (4, None), (5, "")]
     spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{out_dir}/documents.parquet")
