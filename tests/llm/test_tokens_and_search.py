@@ -86,7 +86,7 @@ def test_ids_equal_the_library(spark, out_dir, kind):
                 normalization_rule_name="identity", remove_extra_whitespaces=False, hard_vocab_limit=False, minloglevel=2,
             )
     library = sentencepiece.SentencePieceProcessor(model_file=path)
-    texts = ["Thatstes informationally", "  two  spaces ", "aaaaaaa tastes", "日本 é😀x", "unbelievable misspelllings xqzt", "12-34's\n"]
+    texts = ["Thatstes informationally", "  two  spaces ", "aaaaaaa tastes", "日本 é😀x", "unbelievable misspelllings xqzt", "12-34's\n", "information" * 60]
     got = encode_texts(_table(spark, texts), piece_table(spark, path)).collect()
     assert {r.doc_id: r.ids for r in got} == {k: library.encode(t) for k, t in enumerate(texts)}
 
