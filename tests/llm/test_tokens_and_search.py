@@ -64,11 +64,13 @@ def test_packed_pieces_hold_all_tokens(spark, texts):
 
 
 def test_pieces_spell_the_texts(spark, texts):
+    import sentencepiece
+
+    library = sentencepiece.SentencePieceProcessor(model_file=_tokenizer("piece_bpe_32k.model"))
     pieces = piece_table(spark, _tokenizer("piece_bpe_32k.model"))
-    texts = [t for t in texts[:80] + texts[-5:] if not t or "\x00" not in t and "▁" not in t]
-    coded = encode_texts(_table(spark, texts), pieces)
-    back = {r.doc_id: r.text for r in decode_ids(coded, pieces).collect()}
-    assert back == dict(enumerate(t or "" for t in texts))
+    back = {r.doc_id: (r.ids, r.text) for r in decode_ids(encode_texts(_table(spark, texts), pieces), pieces).collect()}
+    # The word mark stands for a space, also where a text has it itself.
+    assert back == {k: (library.encode(t or ""), (t or "").replace("▁", " ")) for k, t in enumerate(texts)}
 
 
 @pytest.mark.parametrize("kind", ["bpe", "unigram"])
