@@ -131,12 +131,16 @@ def repeated_anchors(docs: DataFrame, size: int) -> np.ndarray:
 
 
 def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
-    """(id, places): starts of the windows of ``window`` words that also start in a text with a smaller id."""
+    """(id, version, places): starts of the windows of ``window`` words that also start in a text with a smaller id.
+
+    ``version`` tells different texts with one id apart.
+    """
     size = window - PERIOD + 1
     shared = docs.sparkSession.sparkContext.broadcast(repeated_anchors(docs, size))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, texts in text_chunks(batches, CHUNK):
+        for keys, texts in text_chunks(batches, CHUNK):
+            ids, versions = (np.array([k[c] for k in keys], np.int64) for c in ("id", "version"))
             words = Words(texts)
             at, hashes = _anchors(words, size)
             bit = (hashes >> np.uint64(64 - ANCHOR_BITS)).astype(np.int64)
@@ -146,15 +150,15 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
             for k in range(PERIOD):
                 near[np.maximum(at - k, 0)] = True
             chosen = np.flatnonzero(good & near[: len(whole)])
+            own = words.text[chosen]
             yield pa.RecordBatch.from_pydict({
-                "hash": whole[chosen].view(np.int64), "id": np.array(ids, np.int64)[words.text[chosen]] if len(chosen) else np.empty(0, np.int64),
-                "place": words.place[chosen].astype(np.int32),
+                "hash": whole[chosen].view(np.int64), "id": ids[own], "version": versions[own], "place": words.place[chosen].astype(np.int32),
             })
 
-    found = docs.select("id", "text").mapInArrow(run, "hash bigint, id bigint, place int")
+    found = docs.select(F.struct("id", "version").alias("key"), "text").mapInArrow(run, "hash bigint, id bigint, version bigint, place int")
     first = found.groupBy("hash").agg(F.min("id").alias("least"), F.max("id").alias("most")).filter("most > least")
     again = found.join(first.select("hash", "least"), "hash").filter("id > least")
-    return again.groupBy("id").agg(F.collect_set("place").alias("places"))
+    return again.groupBy("id", "version").agg(F.collect_set("place").alias("places"))
 
 
 def remove_repeats(docs: DataFrame, window: int = 13, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -165,14 +169,17 @@ def remove_repeats(docs: DataFrame, window: int = 13, id_col: str = "doc_id", te
     are runs without ASCII white space. Returns the id (an integer, not
     null), ``n_words``, ``n_removed`` and ``kept_text``: the remaining words
     joined by one space. Null texts have no words. Rows that repeat an id
-    don't count as earlier than one another. Other columns are ignored; an
+    don't count as earlier than one another; each keeps its own text. Other columns are ignored; an
     empty table gives an empty one.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text"))
+    # Hashes of the texts would only take room in the shuffles where every id has one row.
+    unique = rows.groupBy("id").count().filter("count > 1").isEmpty()
+    rows = rows.withColumn("version", F.lit(0).cast("bigint") if unique else F.xxhash64("text"))
     windows = staged(repeated_windows(rows, window), "repeated-windows")
     flagged = may_be_in(spark, "id", windows)
-    with_places = rows.filter(flagged).join(windows, "id", "left").unionByName(
+    with_places = rows.filter(flagged).join(windows, ["id", "version"], "left").unionByName(
         rows.filter(~flagged).withColumn("places", F.lit(None).cast("array<int>"))
     )
 

@@ -97,6 +97,13 @@ def test_words_of_earlier_passages_go(spark, rows):
     assert {r[0]: tuple(r[1:]) for r in got} == want
 
 
+def test_texts_with_one_id_lose_their_own_words(spark):
+    passage = " ".join(f"p{k}" for k in range(13))
+    rows = [(1, passage), (2, f"a b c {passage} d"), (2, " ".join(f"q{k}" for k in range(20))), (2, "short")]
+    got = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.kept_text) for r in got) == sorted([rows[0], (2, "a b c d"), *rows[2:]])
+
+
 def test_suffix_order_and_prefixes():
     rng = np.random.default_rng(3)
     rows = np.repeat(rng.integers(97, 99, (200, 40)).astype(np.uint8), 2, 0)
