@@ -119,7 +119,9 @@ def current_state(rows_with_snapshot: DataFrame) -> DataFrame:
     )
 
 
-def global_positions(df: DataFrame, order_by: Sequence[Column], name: str = "position") -> DataFrame:
+def global_positions(
+    df: DataFrame, order_by: Sequence[Column], name: str = "position", kind: str = "int"
+) -> DataFrame:
     """Number all rows 1..n in one global order without a single-partition window.
 
     The rows are range-partitioned and sorted by ``order_by`` (which must be
@@ -142,4 +144,4 @@ def global_positions(df: DataFrame, order_by: Sequence[Column], name: str = "pos
     )
     numbered = sorted_rows.join(F.broadcast(offsets), "_part")
     position = F.coalesce(F.col("_before"), F.lit(0)) + (F.col("_mono") - F.col("_first")) + 1
-    return numbered.select(*df.columns, position.cast("int").alias(name))
+    return numbered.select(*df.columns, position.cast(kind).alias(name))
