@@ -19,9 +19,9 @@ from skyboard.config import new_work_dir
 from skyboard.functions.derive import alliance_icao
 from skyboard.functions.times import non_blank
 from skyboard.operators.feed import latest_by_key
-from skyboard.sinks import replace_table
 from skyboard.sources import tables
 from skyboard.sources.code_files import airline_file, airport_file
+from skyboard.stored import StoredTable
 
 
 def _null_marker(c: str) -> Column:
@@ -103,10 +103,8 @@ def airport_table_rows(
 
 
 def _stored(spark: SparkSession, df: DataFrame, out_dir: str | None, name: str) -> DataFrame:
-    """Replace the stored table in one overwrite commit and read it back."""
-    path = out_dir or new_work_dir(spark, name)
-    replace_table(df, path)
-    return spark.read.schema(df.schema).parquet(path)
+    """Make ``df`` the new version of the stored table and read it back."""
+    return StoredTable(spark, out_dir or new_work_dir(spark, name), df.schema).replace(df)
 
 
 def airline_dimension(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

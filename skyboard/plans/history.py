@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyboard.config import new_work_dir
 from skyboard.functions import nested
 from skyboard.functions.times import feed_time
-from skyboard.operators.feed import current_state, distinct_rows, latest_by_key, with_snapshot
+from skyboard.operators.feed import current_state, distinct_rows, latest_by_key, restrict_to_snapshots, with_snapshot
 from skyboard.plans.live import arrival_board_columns, number_board, published_on
 from skyboard.sinks import write_partitioned_parquet
 from skyboard.sources import tables
 from skyboard.sources.schemas import ARRIVAL_SCALARS, DEPARTURE_SCALARS
+from skyboard.stored import StoredTable
 
 DIRECTIONS = ("arrival", "departure")
 
@@ -32,10 +35,13 @@ TYPED_COLUMNS = [
 
 
 def typed_frame(rows: DataFrame) -> DataFrame:
-    """Parsed times, service date and flattened nested fields of distinct feed rows."""
+    """Parsed times, service date and flattened nested fields of distinct feed rows.
+
+    Rows are parsed before copies are removed, so that no raw JSON is shuffled.
+    """
     published = feed_time("publishedTime")
     plane = nested.aircraft("aircraftInfo")
-    return distinct_rows(rows).select(
+    return distinct_rows(rows.select(
         "snapshot_id", "seq", "hub", "snapshot_ts", "id", "IATA", "flightnumber", "status", "gate", "mod_gate",
         published.alias("published"),
         feed_time("actualtime").alias("actual"),
@@ -47,16 +53,40 @@ def typed_frame(rows: DataFrame) -> DataFrame:
         plane["tail_number"].alias("tail_number"),
         plane["weight_class"].alias("weight_class"),
         nested.first_remaining_time("arrivalInfo").alias("remaining_time"),
-    )
+    ))
 
 
-def typed_arrivals(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the typed arrivals partitioned by hub and service day, and return them."""
-    typed = typed_frame(feed_with_snapshots(spark, tables_dir, "arrival"))
-    path = out_dir or new_work_dir(spark, "typed-arrivals")
-    # Rebalancing splits large partitions: flights without a valid day would else meet in one task per hub.
-    write_partitioned_parquet(typed.hint("rebalance", "hub", "service_date"), path, ["hub", "service_date"])
-    return spark.read.schema(typed.schema).parquet(path).select(*TYPED_COLUMNS)
+def _history(
+    spark: SparkSession, tables_dir: str, root: str, build: Callable[[DataFrame], DataFrame], only_new: bool
+) -> DataFrame:
+    """Store what ``build`` makes of each snapshot's arrivals, by hub and service day; returns all that is stored.
+
+    Beside each folder of the history lies the list of snapshots it covers.
+    With ``only_new``, only snapshots in none of these lists are read and
+    added, however late they landed; else the history is built anew.
+    """
+    schema = build(tables.empty_feed(spark, "arrival")).schema
+    table = StoredTable(spark, root, schema, partitions=["hub", "service_date"])
+    last, snapshots = table.version(), tables.feed_snapshots(spark, tables_dir)
+    if only_new and last:
+        known = spark.read.schema("snapshot_id bigint").parquet(*[f"{root}/snapshots/{f}" for f in last.folders])
+        snapshots = snapshots.join(known, "snapshot_id", "left_anti")
+    covered = f"{root}/snapshots/version={table.next_version()}"
+    snapshots.select("snapshot_id", "hub", "snapshot_ts").write.mode("overwrite").parquet(covered)
+    if not (only_new and last):
+        return table.replace(build(feed_with_snapshots(spark, tables_dir, "arrival")))
+    fresh = spark.read.parquet(covered)
+    if fresh.isEmpty():
+        return table.rows()
+    return table.append(build(with_snapshot(restrict_to_snapshots(tables.feed_rows(spark, tables_dir, "arrival"), fresh), fresh)))
+
+
+def typed_arrivals(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, only_new: bool = False
+) -> DataFrame:
+    """Store the typed arrivals by hub and service day, and return them; ``only_new`` adds new snapshots only."""
+    root = out_dir or new_work_dir(spark, "typed-arrivals")
+    return _history(spark, tables_dir, root, typed_frame, only_new).select(*TYPED_COLUMNS)
 
 
 def deduplicated(rows: DataFrame) -> DataFrame:
@@ -138,12 +168,16 @@ def snapshot_boards(rows: DataFrame) -> DataFrame:
     return number_board(board.drop("snapshot_ts"), ["snapshot_id"], ("seq",))
 
 
-def boards_by_snapshot(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Replay every snapshot's board; written partitioned by hub and service day."""
-    boards = snapshot_boards(feed_with_snapshots(spark, tables_dir, "arrival")).select(*SNAPSHOT_BOARD_COLUMNS)
-    path = out_dir or new_work_dir(spark, "boards-by-snapshot")
-    write_partitioned_parquet(boards.repartition("hub", "service_date"), path, ["hub", "service_date"])
-    return spark.read.schema(boards.schema).parquet(path).select(*SNAPSHOT_BOARD_COLUMNS)
+def boards_by_snapshot(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, only_new: bool = False
+) -> DataFrame:
+    """Replay every snapshot's board, stored by hub and service day; ``only_new`` adds new snapshots only."""
+    root = out_dir or new_work_dir(spark, "boards-by-snapshot")
+
+    def build(rows: DataFrame) -> DataFrame:
+        return snapshot_boards(rows).select(*SNAPSHOT_BOARD_COLUMNS)
+
+    return _history(spark, tables_dir, root, build, only_new).select(*SNAPSHOT_BOARD_COLUMNS)
 
 
 END_OF_DAY_COLUMNS = [

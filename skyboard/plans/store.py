@@ -13,10 +13,11 @@ from skyboard.functions import derive, nested
 from skyboard.functions.times import as_of_column, blank, feed_time, report_countdown
 from skyboard.operators.dimensions import airline_table_rows
 from skyboard.operators.feed import distinct_rows, global_positions, latest_by_key, with_snapshot
-from skyboard.sinks import replace_table
+from skyboard.sinks import write_partitioned_parquet
 from skyboard.sources import tables
 from skyboard.sources.archive import archived_arrivals, archived_files
 from skyboard.sources.schemas import ARRIVAL_SCALARS, ARRIVALS_STORE
+from skyboard.stored import StoredTable
 
 STORE_COLUMNS = [
     *ARRIVAL_SCALARS, "incustoms", "international", "codeshare", "aircraft_code", "tail_number", "weight_class",
@@ -52,18 +53,32 @@ def upsert(store: DataFrame, feed_rows: DataFrame) -> DataFrame:
     return latest.select(*STORE_COLUMNS)
 
 
+def stored_arrivals(spark: SparkSession, root: str) -> StoredTable:
+    """The stored arrivals under ``root``, in buckets of flight ids."""
+    return StoredTable(spark, f"{root}/store", ARRIVALS_STORE, key="id")
+
+
+def _with_rejects_apart(spark: SparkSession, feed: DataFrame, root: str) -> DataFrame:
+    """Feed rows in the store's shape; those without id or carrier are stored apart, copies once."""
+    rejected = F.col("id").isNull() | blank("IATA")
+    write_partitioned_parquet(distinct_rows(feed.filter(rejected)), f"{root}/rejected", [])
+    return store_rows(feed.filter(~rejected))
+
+
 def arrivals_store_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Upsert the feed into the stored arrivals as a new table version; rejected rows apart."""
+    """Upsert the feed into the stored arrivals as a new table version; rejected rows apart.
+
+    The first run in ``out_dir`` starts from the delivered store. Later ones
+    rewrite only the buckets of flights that the feed lists.
+    """
     root = out_dir or new_work_dir(spark, "arrivals-store")
-    feed = distinct_rows(
-        with_snapshot(tables.feed_rows(spark, tables_dir, "arrival"), tables.feed_snapshots(spark, tables_dir))
-    )
-    rejected = F.col("id").isNull() | blank("IATA")
-    replace_table(feed.filter(rejected), f"{root}/rejected")
-    merged = upsert(tables.arrivals_store(spark, tables_dir), store_rows(feed.filter(~rejected)))
-    version = f"{root}/versions/{datetime.now():%Y%m%dT%H%M%S%f}"
-    replace_table(merged, version)
-    return spark.read.parquet(version).select(*STORE_COLUMNS)
+    feed = with_snapshot(tables.feed_rows(spark, tables_dir, "arrival"), tables.feed_snapshots(spark, tables_dir))
+    rows, table = _with_rejects_apart(spark, feed, root), stored_arrivals(spark, root)
+    if table.version() is None:
+        return table.replace(upsert(tables.arrivals_store(spark, tables_dir), rows))
+    latest = latest_by_key(rows, ["id"], ["snapshot_ts", "snapshot_id", "seq"])
+    incoming = StoredTable(spark, f"{root}/incoming", latest.schema).replace(latest)
+    return table.merge(incoming, upsert)
 
 
 def rebuild_store(spark: SparkSession, archive_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -75,13 +90,11 @@ def rebuild_store(spark: SparkSession, archive_dir: str, out_dir: str | None = N
     """
     root = out_dir or new_work_dir(spark, "rebuilt-store")
     files = archived_files(spark, archive_dir)
-    replace_table(files.filter("arrivals is null").drop("arrivals"), f"{root}/quarantine")
+    write_partitioned_parquet(files.filter("arrivals is null").drop("arrivals"), f"{root}/quarantine", [])
     feed = archived_arrivals(files)
-    rejected = F.col("id").isNull() | blank("IATA")
-    replace_table(feed.filter(rejected), f"{root}/rejected")
+    listed = StoredTable(spark, f"{root}/listed", feed.schema).replace(feed)  # parsed once for both tables
     empty = spark.createDataFrame([], ARRIVALS_STORE)
-    replace_table(upsert(empty, store_rows(feed.filter(~rejected))), f"{root}/store")
-    return spark.read.schema(ARRIVALS_STORE).parquet(f"{root}/store").select(*STORE_COLUMNS)
+    return stored_arrivals(spark, root).replace(upsert(empty, _with_rejects_apart(spark, listed, root)))
 
 
 REPORT_COLUMNS = [

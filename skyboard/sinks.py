@@ -1,4 +1,4 @@
-"""Sinks: published boards, datasets and stored tables.
+"""Sinks: published boards, datasets and files for others.
 
 Every sink writes one job commit. Boards are replaced per board key with
 dynamic partition overwrite, so a board that comes out empty writes no
@@ -41,11 +41,6 @@ def write_partitioned_parquet(df: DataFrame, path: str, keys: Sequence[str], mod
     writer.parquet(path)
 
 
-def replace_table(df: DataFrame, path: str) -> None:
-    """Full refresh of a stored table: the new version replaces the old in one commit."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
-
-
 # Quotes are doubled; backslashes and outer spaces are plain text.
 CSV_OPTIONS = {
     "quote": '"', "escape": '"', "lineSep": "\n",
