@@ -25,28 +25,13 @@ PERIOD, COVER = 7, (0, 1, 3)
 #: Bits of the filter of repeated anchors, 32 MB; each owner of a hash range fills its own part.
 ANCHOR_BITS = 28
 #: Anchors that a task holds before it sends them.
-HELD = 4_000_000
+HELD = 1_000_000
 #: Bytes of text hashed at a time; the arrays for it take some fifty times as much.
-CHUNK = 1_000_000
+CHUNK = 250_000
 BASE = 0x9E3779B97F4A7C15
 BLANK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
 
-class _Powers:
-    """Powers of an odd number and of its inverse modulo 2**64, as many as were asked for."""
-
-    up = down = np.ones(1, np.uint64)
-
-    @classmethod
-    def get(cls, count: int) -> tuple[np.ndarray, np.ndarray]:
-        if len(cls.up) < count:
-            steps = [np.full(count, b, np.uint64) for b in (BASE, pow(BASE, -1, 1 << 64))]
-            for s in steps:
-                s[0] = 1
-            cls.up, cls.down = (np.cumprod(s, dtype=np.uint64) for s in steps)
-        return cls.up[:count], cls.down[:count]
-
-
 def _mix(h: np.ndarray) -> np.ndarray:
     for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
         h = (h ^ (h >> np.uint64(shift))) * np.uint64(factor)
@@ -54,7 +39,14 @@ def _mix(h: np.ndarray) -> np.ndarray:
 
 
 class Words:
-    """The words of some texts: a hash of each, its text's number and its place there."""
+    """The words of some texts: a hash of each, its text's number and its place there.
+
+    A word's hash adds up its bytes, each times an unrelated odd number for
+    its place in the word. Powers of one number would do for that too, but
+    long words of a regular build could then collide.
+    """
+
+    factors = np.ones(0, np.uint64)
 
     def __init__(self, texts: list[str]) -> None:
         raw = [t.encode() for t in texts]
@@ -62,9 +54,14 @@ class Words:
         blank = BLANK[data]
         edge = np.flatnonzero(np.diff(np.r_[True, blank].astype(np.int8)))
         starts, ends = edge[::2], edge[1::2]
-        up, down = _Powers.get(len(data) + 1)
-        sums = np.r_[np.uint64(0), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:-1], dtype=np.uint64)]
-        self.hashes = _mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+        sizes = ends - starts
+        if len(sizes) and sizes.max() > len(Words.factors):
+            Words.factors = _mix(np.arange(1, 2 * sizes.max() + 1, dtype=np.uint64) * np.uint64(BASE)) | np.uint64(1)
+        firsts = np.cumsum(sizes) - sizes
+        inside = np.arange(sizes.sum()) - np.repeat(firsts, sizes)
+        values = (data[~blank].astype(np.uint64) + np.uint64(1)) * Words.factors[inside]
+        sums = np.add.reduceat(values, firsts) if len(sizes) else values
+        self.hashes = _mix(sums + sizes.astype(np.uint64))
         begins = np.cumsum([0, *(len(r) + 1 for r in raw)])
         self.text = np.searchsorted(begins, starts, "right") - 1
         self.first = np.searchsorted(self.text, np.arange(len(texts)))
@@ -130,6 +127,24 @@ def repeated_anchors(docs: DataFrame, size: int) -> np.ndarray:
     return out.ravel()
 
 
+def _grouped(hashes: np.ndarray, ids: np.ndarray, versions: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
+    """One row per hash with its smallest id; ``same`` lists all windows where there are several.
+
+    A passage that thousands of texts share so sends one row for each chunk
+    of text, not one for each copy.
+    """
+    order = np.lexsort((ids, hashes))
+    hashes, ids, versions, places = (x[order] for x in (hashes, ids, versions, places.astype(np.int32)))
+    starts = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]]) if len(hashes) else order
+    sizes = np.diff(np.r_[starts, len(hashes)])
+    kept = np.repeat(sizes > 1, sizes)
+    items = pa.StructArray.from_arrays([pa.array(x[kept]) for x in (ids, versions, places)], ["id", "version", "place"])
+    ends = np.cumsum(np.r_[0, np.where(sizes > 1, sizes, 0)]).astype(np.int32)
+    same = pa.ListArray.from_arrays(pa.array(ends, mask=np.r_[sizes == 1, False]), items)
+    columns = [hashes[starts], ids[starts], versions[starts], places[starts]]
+    return pa.RecordBatch.from_arrays([*map(pa.array, columns), same], ["hash", "id", "version", "place", "same"])
+
+
 def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
     """(id, version, places): starts of the windows of ``window`` words that also start in a text with a smaller id.
 
@@ -150,15 +165,15 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
             for k in range(PERIOD):
                 near[np.maximum(at - k, 0)] = True
             chosen = np.flatnonzero(good & near[: len(whole)])
-            own = words.text[chosen]
-            yield pa.RecordBatch.from_pydict({
-                "hash": whole[chosen].view(np.int64), "id": ids[own], "version": versions[own], "place": words.place[chosen].astype(np.int32),
-            })
-
-    found = docs.select(F.struct("id", "version").alias("key"), "text").mapInArrow(run, "hash bigint, id bigint, version bigint, place int")
-    first = found.groupBy("hash").agg(F.min("id").alias("least"), F.max("id").alias("most")).filter("most > least")
-    again = found.join(first.select("hash", "least"), "hash").filter("id > least")
-    return again.groupBy("id", "version").agg(F.collect_set("place").alias("places"))
+            yield _grouped(whole[chosen].view(np.int64), ids[words.text[chosen]], versions[words.text[chosen]], words.place[chosen])
+
+    start = "id bigint, version bigint, place int"
+    found = docs.select(F.struct("id", "version").alias("key"), "text").mapInArrow(run, f"hash bigint, {start}, same array<struct<{start}>>")
+    seen = found.groupBy("hash").agg(F.min("id").alias("least"), F.max("id").alias("most"), F.count("same").alias("several"))
+    first = seen.filter("most > least or several > 0").select("hash", "least")
+    each = F.coalesce("same", F.array(F.struct("id", "version", "place")))
+    again = found.join(first, "hash").select("least", F.explode(each).alias("start")).filter("start.id > least")
+    return again.groupBy("start.id", "start.version").agg(F.collect_set("start.place").alias("places"))
 
 
 def remove_repeats(docs: DataFrame, window: int = 13, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from skyboard.llm.common import may_be_in, only_possible, read, staged, text_chunks
 from skyboard.llm.deep_shallow import common_prefixes, sort_suffixes
-from skyboard.llm.substring_dedup import BASE, CHUNK, _mix, _Powers
+from skyboard.llm.substring_dedup import BASE, CHUNK, _mix
 
 #: Bits of a position in the packed minimum; the others hold the start of a gram's hash.
 PLACE_BITS = 36
@@ -29,6 +29,21 @@ PLACE_BITS = 36
 TOGETHER = 50_000
 
 
+class _Powers:
+    """Powers of an odd number and of its inverse modulo 2**64, as many as were asked for."""
+
+    up = down = np.ones(1, np.uint64)
+
+    @classmethod
+    def get(cls, count: int) -> tuple[np.ndarray, np.ndarray]:
+        if len(cls.up) < count:
+            steps = [np.full(count, b, np.uint64) for b in (BASE, pow(BASE, -1, 1 << 64))]
+            for s in steps:
+                s[0] = 1
+            cls.up, cls.down = (np.cumprod(s, dtype=np.uint64) for s in steps)
+        return cls.up[:count], cls.down[:count]
+
+
 def anchors(texts: list[str], length: int, gram: int) -> tuple[np.ndarray, ...]:
     """Per anchor: text number, place, first and last start of the strings it stands for, hashes of gram and surroundings."""
     raw = [t.encode() for t in texts]

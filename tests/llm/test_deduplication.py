@@ -104,6 +104,15 @@ def test_texts_with_one_id_lose_their_own_words(spark):
     assert sorted((r.doc_id, r.kept_text) for r in got) == sorted([rows[0], (2, "a b c d"), *rows[2:]])
 
 
+def test_long_words_of_regular_build_differ(spark):
+    # Made up so that sums of powers modulo 2**64 are equal for both words.
+    word = "".join("ab"[k.bit_count() % 2] for k in range(1024))
+    opening = " ".join(f"w{k}" for k in range(12))
+    rows = [(1, f"{opening} {word}"), (2, f"{opening} {word.translate({97: 98, 98: 97})}"), (3, f"{opening} {word}")]
+    got = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.n_removed for r in got} == {1: 0, 2: 0, 3: 13}
+
+
 def test_suffix_order_and_prefixes():
     rng = np.random.default_rng(3)
     rows = np.repeat(rng.integers(97, 99, (200, 40)).astype(np.uint8), 2, 0)
