@@ -30,7 +30,7 @@ def staged(df: DataFrame, name: str) -> DataFrame:
 
 
 def text_chunks(
-    batches: Iterable[pa.RecordBatch], max_bytes: int = 4_000_000
+    batches: Iterable[pa.RecordBatch], max_bytes: int = 1_000_000
 ) -> Iterator[tuple[list, list[str]]]:
     """(ids, texts) of consecutive rows, about ``max_bytes`` of text at a time; a null text is empty.
 
@@ -55,7 +55,8 @@ def _texts(column: pa.Array) -> list[str]:
 
 
 def map_texts(
-    docs: DataFrame, columns: Sequence[str], function: Callable[[list, list[str]], dict[str, list]], schema: str
+    docs: DataFrame, columns: Sequence[str], function: Callable[[list, list[str]], dict[str, list]], schema: str,
+    max_bytes: int = 1_000_000,
 ) -> DataFrame:
     """Apply ``function(ids, texts)`` to chunks of the two ``columns``; it returns columns by name."""
     from pyspark.sql.pandas.types import to_arrow_schema
@@ -64,7 +65,7 @@ def map_texts(
     target = to_arrow_schema(_parse_datatype_string(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, texts in text_chunks(batches):
+        for ids, texts in text_chunks(batches, max_bytes):
             yield pa.RecordBatch.from_pydict(function(ids, texts), schema=target)
 
     return docs.select(*columns).mapInArrow(run, schema)

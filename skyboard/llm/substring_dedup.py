@@ -89,7 +89,7 @@ def repeated_anchors(docs: DataFrame, size: int) -> np.ndarray:
     Tasks send sorted, Golomb-coded hashes to the owners of their ranges. Few
     hashes that occur once pass as well. The filter's size is fixed.
     """
-    owner_bits = min(12, max(4, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length()))
+    owner_bits = min(12, max(8, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length()))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
@@ -199,7 +199,8 @@ def remove_repeats(docs: DataFrame, window: int = 13, id_col: str = "doc_id", te
     )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        # Few rows at a time: their words take several times the room of the texts.
+        for batch in (b.slice(k, 250) for b in batches for k in range(0, b.num_rows, 250)):
             out = []
             for text, places in zip(batch.column(1).to_pylist(), batch.column(2), strict=True):
                 words = (text or "").encode().split()

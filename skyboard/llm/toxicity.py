@@ -99,10 +99,14 @@ def choose_stems(docs: DataFrame, most: int = STEMS) -> list[str]:
             rows += [(key, s) for s in {w[:k] for w in words for k in range(4, 11) if len(w) >= k}]
         return {"id": [r[0] for r in rows], "stem": [r[1] for r in rows]}
 
+    def stems_of(some: DataFrame) -> DataFrame:
+        # A text has many more word beginnings than words, so few texts are taken at a time.
+        return map_texts(some, ["id", "text"], parts, "id bigint, stem string", max_bytes=100_000)
+
     marked = docs.filter("toxic = 1")
-    seen = staged(map_texts(marked, ["id", "text"], parts, "id bigint, stem string").groupBy("stem").agg(F.count("*").alias("hits")).filter("hits >= 3"), "stems")
+    seen = staged(stems_of(marked).groupBy("stem").agg(F.count("*").alias("hits")).filter("hits >= 3"), "stems")
     # Only what marked texts share is counted in the clean ones.
-    clean = map_texts(docs.filter("toxic = 0"), ["id", "text"], parts, "id bigint, stem string")
+    clean = stems_of(docs.filter("toxic = 0"))
     misses = clean.groupBy("stem").agg(F.count("*").alias("misses"))
     sizes = docs.groupBy("toxic").count().toPandas().set_index("toxic")["count"]
     odds = F.col("hits") / int(sizes.get(1, 1)) / ((F.coalesce("misses", F.lit(0)) + 0.5) / int(sizes.get(0, 1) or 1))
