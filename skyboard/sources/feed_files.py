@@ -7,7 +7,7 @@ its decimal text and the international flag is converted afterwards.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -65,3 +65,16 @@ def flight_rows(parsed_files: DataFrame) -> DataFrame:
         integer_text(F.col("f.international")).alias("international"),
         F.to_date(feed_time(F.col("f.publishedTime"))).alias("service_date"),
     ).select(*FLIGHT_ROW_COLUMNS)
+
+
+LANDED_FILES = "value string, file_name string, hub string, landed_at timestamp_ntz"
+
+
+def landed_files(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Raw files as they landed, one row each: file_name, hub, landed_at and the text as ``body``.
+
+    A file lies in the folder ``file_name=<name>/hub=<hub>/landed_at=<time>``,
+    which keeps what the feed itself doesn't say. An empty file has an empty body.
+    """
+    files = spark.read.schema(LANDED_FILES).option("wholetext", "true").text(landed_dir)
+    return files.select("file_name", "hub", "landed_at", F.regexp_replace("value", r"\n\z", "").alias("body"))

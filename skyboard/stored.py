@@ -19,10 +19,10 @@ from pyspark.sql import types as T
 VERSIONS = "version bigint, folders array<string>"
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
-    """A Parquet dataset with its declared schema; no rows before it is first written."""
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str, kind: str = "parquet") -> DataFrame:
+    """A dataset with its declared schema; no rows before it is first written."""
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).format(kind).load(path)
     except AnalysisException as err:
         if err.getCondition() != "PATH_NOT_FOUND":
             raise
