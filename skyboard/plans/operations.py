@@ -1,4 +1,4 @@
-"""Reports for running the day: hub summary, gate conflicts, late inbound aircraft, customs lag.
+"""Reports for running the day: hub summary, gates, late aircraft, customs lag, accuracy of the boards.
 
 They use the feeds that are polled through the day. Times are compared on
 the hub's own clock.
@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from skyboard.functions import derive, nested
 from skyboard.functions.times import feed_time, first_non_blank, non_blank, seconds_between
 from skyboard.operators.feed import distinct_rows
-from skyboard.plans.history import DIRECTIONS, deduplicated, flight_state
+from skyboard.plans.history import DIRECTIONS, deduplicated, feed_with_snapshots, flight_state
 from skyboard.plans.live import current_feed
+from skyboard.sources import tables
 
 
 def _is(column: str, *values: str) -> Column:
@@ -137,3 +138,85 @@ def late_inbound_aircraft(spark: SparkSession, tables_dir: str, turnaround: int
         F.col("last.flight").alias("inbound_flight"), F.col("last.time").alias("inbound_time"),
         F.floor(seconds_between(F.col("published"), ready) / 60).alias("late_minutes"),
     )
+
+
+def _delays(turnaround: int):
+    """Fold over an aircraft's flights of a day: when each one is expected, in seconds, and what that rests on."""
+    state = "struct<late: bigint, ends: bigint, landed: boolean, source: bigint, out: array<struct<expected: bigint, source: bigint>>>"
+
+    def step(before: Column, flight: Column) -> Column:
+        ready = F.greatest(flight["published"], before["ends"] + turnaround * 60)
+        planned = F.when(before["landed"] & (flight["leaves"] == 1), ready).otherwise(flight["published"] + before["late"])
+        expected = F.coalesce(flight["actual"], planned)
+        result = F.struct(expected.alias("expected"), before["source"].alias("source"))
+        return F.struct(
+            F.greatest(expected - flight["published"], F.lit(0)).alias("late"), expected.alias("ends"),
+            (flight["leaves"] == 0).alias("landed"),
+            F.when(flight["actual"].isNotNull(), flight["seq"]).otherwise(before["source"]).alias("source"),
+            F.concat(before["out"], F.array(result)).alias("out"),
+        ).cast(state)
+
+    first = F.struct(F.lit(0), F.lit(None), F.lit(False), F.lit(None), F.array()).cast(state)
+    return F.aggregate("flights", first, step, lambda end: end["out"])
+
+
+def inbound_delay_chain(spark: SparkSession, tables_dir: str, turnaround: int = 35) -> DataFrame:
+    """Departures that a late aircraft will delay, through all its flights of the day.
+
+    An aircraft that lands late leaves ``turnaround`` minutes later at the
+    earliest, and carries its delay on to its next flights until one is known
+    to be on time. A day's flights of one aircraft are few, so they are
+    folded in one row.
+    """
+    snapshots = tables.read_table(spark, tables_dir, "turn_snapshots").select("snapshot_id", "hub")
+    listed = distinct_rows(tables.read_table(spark, tables_dir, "turn_flights"))
+    last_seq = F.max("seq").over(Window.partitionBy("snapshot_id", "direction", "id"))
+    published, actual = feed_time("publishedTime"), feed_time("actualtime")
+
+    def seconds(t: Column) -> Column:
+        return F.unix_seconds(t.cast("timestamp"))
+
+    flight = F.struct(
+        seconds(published).alias("published"), (F.col("direction") == "departure").cast("int").alias("leaves"), "seq",
+        seconds(actual).alias("actual"), "status", _flight().alias("flight"), "publishedTime",
+    )
+    known = listed.withColumn("last", last_seq).filter(F.col("id").isNull() | (F.col("seq") == F.col("last")))
+    usable = known.withColumn("tail_number", _tail()).filter(
+        non_blank("tail_number") & published.isNotNull() & ~_is("status", "Cancelled")
+    )
+    days = usable.groupBy("snapshot_id", "tail_number").agg(F.sort_array(F.collect_list(flight)).alias("flights"))
+    chained = days.withColumn("out", _delays(turnaround)).select("snapshot_id", "tail_number", F.explode(F.arrays_zip("flights", "out")).alias("f"))
+    late = F.col("f.out.expected") - F.col("f.flights.published")
+    open_departure = (F.col("f.flights.leaves") == 1) & F.col("f.flights.actual").isNull()
+    delayed = chained.filter(open_departure & (late > 0)).select(
+        "snapshot_id", "tail_number", "f.flights.*", late.alias("late"), F.col("f.out.source").alias("source_seq")
+    ).filter(~_is("status", "OutGate", "InAir"))
+    return delayed.join(snapshots, "snapshot_id").select(
+        "snapshot_id", "seq", "hub", "tail_number", "flight", "publishedTime",
+        (feed_time("publishedTime") + F.make_dt_interval(secs=F.col("late"))).alias("expected_time"),
+        F.floor(F.col("late") / 60).alias("late_minutes"), "source_seq",
+    )
+
+
+def board_time_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the shown arrival time was from the true one, per hub and hours before arrival.
+
+    A flight's polls of a day are few. They are brought together once, by its
+    id, for all steps that need them.
+    """
+    rows = feed_with_snapshots(spark, tables_dir, "arrival", "poll").filter("id is not null")
+    polls = rows.select("id", "snapshot_id", "seq", "hub", "snapshot_ts", "status", "actualtime", "publishedTime").repartition("id")
+    flight, poll = Window.partitionBy("id"), Window.partitionBy("id", "snapshot_id").orderBy(F.desc("seq"))
+    listings = polls.withColumn("place", F.row_number().over(poll)).filter("place = 1")
+    last = F.max_by(F.struct("actualtime", "status", "snapshot_ts"), F.struct("snapshot_ts", "snapshot_id")).over(flight)
+    ended = listings.withColumn("last", last).withColumn("arrival", feed_time("last.actualtime"))
+    known = ended.filter(
+        (F.col("arrival") <= F.col("last.snapshot_ts")) & ~F.coalesce(F.col("last.status") == "Cancelled", F.lit(False))
+        & (F.col("snapshot_ts") < F.col("arrival"))
+    )
+    error = F.abs(seconds_between(feed_time(first_non_blank("actualtime", "publishedTime")), F.col("arrival"))) / 60
+    ahead = F.floor(seconds_between(F.col("snapshot_ts"), F.col("arrival")) / 3600).cast("int")
+    return known.select("hub", ahead.alias("hours_ahead"), error.alias("error")).filter("error is not null").groupBy("hub", "hours_ahead").agg(
+        F.count("*").alias("listings"), F.avg("error").alias("mean_error"),
+        F.avg((F.col("error") <= 15).cast("int")).alias("within_15"),
+    )

@@ -21,7 +21,7 @@ ARCHIVE_FILES = "value string, snapshot_id bigint, snapshot_ts timestamp_ntz"
 
 def archived_files(spark: SparkSession, archive_dir: str) -> DataFrame:
     """One row per file: its snapshot, its text and the parsed arrivals, null unless the text is one JSON array."""
-    files = spark.read.schema(ARCHIVE_FILES).option("wholetext", "true").text(archive_dir)
+    files = spark.read.schema(ARCHIVE_FILES).text(archive_dir, wholetext=True)
     body = F.col("value")
     is_array = F.ltrim(body).startswith("[") & one_json_value(body)
     return files.withColumn("arrivals", F.when(is_array, F.from_json(body, T.ArrayType(ARRIVAL_ELEMENT))))

@@ -76,5 +76,5 @@ def landed_files(spark: SparkSession, landed_dir: str) -> DataFrame:
     A file lies in the folder ``file_name=<name>/hub=<hub>/landed_at=<time>``,
     which keeps what the feed itself doesn't say. An empty file has an empty body.
     """
-    files = spark.read.schema(LANDED_FILES).option("wholetext", "true").text(landed_dir)
+    files = spark.read.schema(LANDED_FILES).text(landed_dir, wholetext=True)
     return files.select("file_name", "hub", "landed_at", F.regexp_replace("value", r"\n\z", "").alias("body"))

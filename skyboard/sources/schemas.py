@@ -33,6 +33,13 @@ FEED_SNAPSHOTS = _struct(
 # Polls made through the day also carry the hub's time zone.
 POLL_SNAPSHOTS = T.StructType([*FEED_SNAPSHOTS.fields, T.StructField("zone", S)])
 
+# Lists of a whole day's flights, both directions together.
+TURN_SNAPSHOTS = _struct(("snapshot_id", L), ("hub", S), ("snapshot_ts", TS))
+TURN_FLIGHTS = _struct(("snapshot_id", L), ("seq", L), *[(c, S) for c in (
+    "direction", "id", "IATA", "flightnumber", "airportcode", "dep_airport_code", "status", "publishedTime",
+    "actualtime", "aircraftInfo",
+)])
+
 # The scalar arrival fields in feed order.
 ARRIVAL_SCALARS = [
     "id", "IATA", "flightnumber", "airline", "airportcode", "dep_airport_code", "city",
@@ -106,6 +113,8 @@ TABLES = {
     "poll_snapshots": POLL_SNAPSHOTS,
     "poll_arrivals": FEED_ARRIVALS,
     "poll_departures": FEED_DEPARTURES,
+    "turn_snapshots": TURN_SNAPSHOTS,
+    "turn_flights": TURN_FLIGHTS,
     "arrivals_store": ARRIVALS_STORE,
     "status_docs": STATUS_DOCS,
     "feed_files": FEED_FILES,

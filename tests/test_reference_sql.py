@@ -31,6 +31,7 @@ QUERIES = {
     "hub_day_summary": operations.hub_day_summary,
     "gate_conflicts": operations.gate_conflicts,
     "late_inbound_aircraft": operations.late_inbound_aircraft,
+    "board_time_accuracy": operations.board_time_accuracy,
 }
 
 
