@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
@@ -48,6 +49,14 @@ def text_chunks(
             size += length
         if start < len(lengths):
             yield ids[start:].to_pylist(), _texts(column[start:])
+    return_memory()
+
+
+def return_memory() -> None:
+    """Give the system back what a task no longer uses: Python workers live on between tasks, next to the executor."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # part of the GNU C library
+        trim(0)
 
 
 def _texts(column: pa.Array) -> list[str]:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyboard.llm import golomb
-from skyboard.llm.common import may_be_in, read, staged, text_chunks
+from skyboard.llm.common import may_be_in, read, return_memory, staged, text_chunks
 
 PERIOD, COVER = 7, (0, 1, 3)
 #: Bits of the filter of repeated anchors, 32 MB; each owner of a hash range fills its own part.
@@ -217,6 +217,7 @@ def remove_repeats(docs: DataFrame, window: int = 13, id_col: str = "doc_id", te
                 [batch.column(0), *(pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.string()), strict=True))],
                 ["id", "n_words", "n_removed", "kept_text"],
             )
+        return_memory()
 
     done = with_places.select("id", "text", "places").mapInArrow(cut, "id bigint, n_words bigint, n_removed bigint, kept_text string")
     return done.withColumnRenamed("id", id_col)
