@@ -73,12 +73,12 @@ def dom_int_flag(international: str = "international") -> Column:
 def desk_carousel(baggage: str = "baggage", claim: str = "claim", claim1: str = "claim1", claim2: str = "claim2") -> Column:
     """``claim1,claim2`` less trailing commas when baggage and claim are blank, else baggage.
 
-    Nulls read as ``''``; baggage is kept even when it is blank.
+    Null claims read as ``''``; baggage is kept as it is, also when it is blank.
     """
     fallback = F.regexp_replace(
         F.concat(F.coalesce(F.col(claim1), F.lit("")), F.lit(","), F.coalesce(F.col(claim2), F.lit(""))), ",+$", ""
     )
-    return F.when(blank(baggage) & blank(claim), fallback).otherwise(F.coalesce(F.col(baggage), F.lit("")))
+    return F.when(blank(baggage) & blank(claim), fallback).otherwise(F.col(baggage))
 
 
 def tracking_carousel(baggage: str = "baggage", claim: str = "claim", claim1: str = "claim1", claim2: str = "claim2") -> Column:

@@ -174,3 +174,11 @@ def test_history_reads_only_new_snapshots(spark, out_dir, job):
     assert extended == result(out_dir=f"{out_dir}/out", only_new=True) and len(extended) == 5
     _write(spark, out_dir, "feed_arrivals", first + late)
     assert extended == result() == result(out_dir=f"{out_dir}/out")
+
+
+def test_rolling_stream_without_any_board(spark, out_dir):
+    args = _land(spark, out_dir, ["Scheduled"])
+    _write(spark, out_dir, "feed_departures", [{"snapshot_id": 0, "seq": 0, "id": "a", "publishedTime": "2026-01-01 10:00:00", "gate": "A1"}])
+    _write(spark, out_dir, "airline_codes", [])
+    jobs.stream_rolling_departures(*args).awaitTermination()
+    assert jobs.published_rolling(spark, f"{out_dir}/out").collect() == []
