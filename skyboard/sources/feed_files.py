@@ -51,14 +51,13 @@ def flight_rows(parsed_files: DataFrame) -> DataFrame:
     ``parsed_files`` holds file_name, hub and body of files that parse.
     """
     body = F.from_json(F.col("body"), RAW_BODY)
-    files = parsed_files.select("file_name", "hub", body.alias("b"))
-    parts = []
-    for direction, key in (("arrival", "arrivals"), ("departure", "departures")):
-        listed = files.select(
-            "file_name", "hub", F.lit(direction).alias("direction"), F.posexplode(f"b.{key}").alias("seq", "f")
-        )
-        parts.append(listed)
-    rows = parts[0].unionByName(parts[1])
+    # Both listings go through one row, so that a body is parsed once.
+    listings = F.transform(F.array(body), lambda b: F.array(
+        F.struct(F.lit("arrival").alias("direction"), b["arrivals"].alias("flights")),
+        F.struct(F.lit("departure").alias("direction"), b["departures"].alias("flights")),
+    ))[0]
+    listed = parsed_files.select("file_name", "hub", F.explode(listings).alias("l"))
+    rows = listed.select("file_name", "hub", "l.direction", F.posexplode("l.flights").alias("seq", "f"))
     return rows.select(
         "file_name", "direction", F.col("seq").cast("long").alias("seq"), "hub",
         *[F.col(f"f.{k}").alias(k) for k in RAW_FLIGHT_KEYS if k != "international"],
