@@ -16,7 +16,7 @@ from skyboard.operators.feed import current_snapshots, distinct_rows, rows_of_sn
 from skyboard.plans.desk import afternoon_frame, published_with_lookups
 from skyboard.plans.render import AFTERNOON_PAGE, PAGE_STYLE, html_escape, row_html
 from skyboard.plans.views import HALLS
-from skyboard.sinks import write_text
+from skyboard.sinks import computed_once, write_text
 from skyboard.sources import tables
 
 PAGE = replace(AFTERNOON_PAGE, row_color="color")
@@ -62,5 +62,6 @@ def afternoon_hall_pages(
     rows = distinct_rows(rows_of_snapshots(tables.feed_rows(spark, tables_dir, "arrival", "poll"), chosen)).join(clocks, "hub")
     rows = published_with_lookups(rows, F.col("as_of"), airline_lookup_of(spark, tables_dir), airport_lookup_of(spark, tables_dir))
     board = afternoon_frame(rows.withColumn("color", status_color(F.col("status"))), keep=["color", "updated"]).select(*COLUMNS)
+    board = computed_once(board, "hall-rows")
     write_text(pages(board, clocks), out_dir or new_work_dir(spark, "afternoon-hall-pages"), "html", ["hub", "hall"])
     return board

@@ -92,12 +92,11 @@ def typed_arrivals(
 def deduplicated(rows: DataFrame) -> DataFrame:
     """One row per (snapshot_id, seq) with its copy count, then one listing per id and snapshot.
 
-    The first step is a partial + final aggregate on (snapshot_id, seq); the
-    second a window on (snapshot_id, id), which holds one flight's listings
-    within one poll. Rows without an id are all kept.
+    Rows are dealt by snapshot, one poll of one airport, so that both steps
+    share one shuffle. Rows without an id are all kept.
     """
     values = [c for c in rows.columns if c not in ("snapshot_id", "seq")]
-    once = rows.groupBy("snapshot_id", "seq").agg(
+    once = rows.repartition("snapshot_id").groupBy("snapshot_id", "seq").agg(
         F.count(F.lit(1)).alias("copies"), F.first(F.struct(*values)).alias("_row")
     ).select("snapshot_id", "seq", "copies", "_row.*")
     last_seq = F.max("seq").over(Window.partitionBy("snapshot_id", "id"))

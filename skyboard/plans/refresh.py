@@ -30,6 +30,7 @@ from skyboard.plans.live import (
     departures_board_frame,
     publish_boards,
 )
+from skyboard.sinks import computed_once
 from skyboard.sources import tables
 
 REFRESH_LOG_COLUMNS = ["hub", "direction", "snapshot_id", "service_date", "feed_rows", "board_rows"]
@@ -70,7 +71,7 @@ def refresh_live_boards(
                     F.coalesce(F.col("board_rows"), F.lit(0)).alias("board_rows"),
                 )
             )
-        log = records[0].unionByName(records[1]).withColumn("as_of", clock)
+        log = computed_once(records[0].unionByName(records[1]).withColumn("as_of", clock), "refresh-records")
         log.write.mode("append").parquet(f"{root}/refresh_log")
         return log.select(*REFRESH_LOG_COLUMNS)
     finally:
@@ -92,9 +93,9 @@ def html_boards_refresh(
     root = out_dir or new_work_dir(spark, "html-boards")
     clock = as_of_column(as_of)
     archive_current_feed(spark, tables_dir, clock, f"{root}/archive")
-    arrivals = wayfinding_rows(spark, tables_dir, clock)
-    departures = with_airline(
-        current_rows(spark, tables_dir, "departure", clock), airline_lookup_of(spark, tables_dir)
+    arrivals = computed_once(wayfinding_rows(spark, tables_dir, clock), "arrival-rows")
+    departures = computed_once(
+        with_airline(current_rows(spark, tables_dir, "departure", clock), airline_lookup_of(spark, tables_dir)), "departure-rows"
     )
     pages = [
         ("wayfinding", render.WAYFINDING_PAGE, wayfinding_frame(arrivals, clock)),

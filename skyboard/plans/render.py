@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from skyboard import rules
 from skyboard.config import new_work_dir
 from skyboard.functions.times import as_of_column
-from skyboard.sinks import write_text
+from skyboard.sinks import computed_once, write_text
 
 PAGE_STYLE = (
     "body{font-family:Arial,Helvetica,sans-serif;margin:1em}"
@@ -165,7 +165,7 @@ def render_pages(board: DataFrame, page: Page, clock: Column) -> DataFrame:
 
 def publish_html(board: DataFrame, page: Page, clock: Column, out_dir: str) -> DataFrame:
     """Write one HTML document per board key (a text file under its key folders)."""
-    pages = render_pages(board, page, clock)
+    pages = computed_once(render_pages(board, page, clock), "pages")
     write_text(pages, out_dir, "html", list(page.keys))
     return pages
 
@@ -237,7 +237,7 @@ def render_text_report(
     tracking = tracking_frame(
         current_rows(spark, tables_dir, "arrival", clock), airline_lookup_of(spark, tables_dir)
     ).select(F.lit("tracking").alias("listing"), "hub", F.col("seq").alias("line"), tracking_line().alias("text"))
-    report = digest.unionByName(tracking)
+    report = computed_once(digest.unionByName(tracking), "text-report")
     write_text(report.orderBy("listing", "hub", "line"), root, "text", ["listing", "hub"])
     return report
 

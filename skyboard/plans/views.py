@@ -76,14 +76,18 @@ def _truthy_text(c: Column, dtype: T.DataType) -> Column:
     return F.when(text != "", text)
 
 
+def searched_texts(board: DataFrame, columns: Sequence[str] | None = None) -> Column:
+    """The lower-case texts of a row's truthy fields, null for the others."""
+    types = {f.name: f.dataType for f in board.schema.fields}
+    return F.array(*[F.lower(_truthy_text(F.col(c), types[c])) for c in (columns or board.columns)])
+
+
 def matches_any_column(board: DataFrame, term: str, columns: Sequence[str] | None = None) -> Column:
     """True when some truthy field's text contains ``term``, case-insensitively."""
     if term == "":
         return F.lit(True)
-    types = {f.name: f.dataType for f in board.schema.fields}
-    values = F.array(*[_truthy_text(F.col(c), types[c]) for c in (columns or board.columns)])
     needle = F.lit(term.lower())
-    return F.exists(values, lambda v: F.coalesce(F.lower(v).contains(needle), F.lit(False)))
+    return F.exists(searched_texts(board, columns), lambda v: F.coalesce(v.contains(needle), F.lit(False)))
 
 
 def search_any_column(

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from skyboard.config import new_work_dir
+
 
 def write_board_json(df: DataFrame, path: str, keys: Sequence[str]) -> None:
     """Publish one JSON board per key, keeping null fields.
@@ -63,6 +65,13 @@ def write_text(df: DataFrame, path: str, column: str, keys: Sequence[str] = ())
     writer.text(path)
 
 
+def computed_once(df: DataFrame, name: str) -> DataFrame:
+    """``df`` from a table in the shared work folder, for a result that is both published and returned."""
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def schema_of(df: DataFrame, columns: Sequence[str]) -> T.StructType:
     fields = {f.name: f for f in df.schema.fields}
     return T.StructType([fields[c] for c in columns])
