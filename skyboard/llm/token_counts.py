@@ -4,6 +4,11 @@ Words recur, so each Python worker counts a word once. New words are encoded
 together: their symbols lie in one ragged array, and every round merges the
 lowest-ranked pair of each word at once until no word has a pair left. What
 survives is the word's token count.
+
+A long word would take many rounds, so it is merged as overlapping parts, all
+at once. Whether two neighbouring tokens stay apart depends on these two
+alone: where two parts have one token in common, the tokens of the first up
+to there and those of the second from there on are the tokens of the whole.
 """
 
 from __future__ import annotations
@@ -19,6 +24,8 @@ from skyboard.llm.common import WordCache, map_texts, read
 
 SPACE = "▁"
 NO_PAIR = np.iinfo(np.int32).max
+#: Parts of a long word merged together.
+PARTS = 2000
 
 
 class PairMerger:
@@ -43,6 +50,7 @@ class PairMerger:
             raise ValueError("models with user-defined symbols or trailing word marks are not supported")
         scores = {p.piece: p.score for p in spec.pieces if p.type == kinds.NORMAL}
         self.prefix = norm.add_dummy_prefix
+        self.longest = max(map(len, scores))
         #: Whether no piece reaches over the start of a word, so that words can be counted on their own.
         self.by_word = not any(re.search(f"[^{SPACE}]{SPACE}", p) for p in scores)
         symbols = {s: k for k, s in enumerate(dict.fromkeys([*scores, *(c for p in scores for c in p)]))}
@@ -77,24 +85,24 @@ class PairMerger:
         hit = (self.keys[at] == key) & (left < self.size) & (right < self.size)
         return np.where(hit, self.ranks[at], NO_PAIR), self.made[at]
 
-    def count(self, words: list[str]) -> list[int]:
-        """Tokens of each word, which holds its word marks."""
+    def _merge(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The symbols left of each word: the word's number, the symbol's first character there, and the symbol."""
         sizes = np.array([len(w) for w in words], np.int64)
-        out = np.zeros(len(words), np.int64)
         sym = self.chars[np.frombuffer("".join(words).encode("utf-32-le"), "<u4")]
         word = np.repeat(np.arange(len(words)), sizes)
-        if not len(sym):
-            return out.tolist()
+        begin = np.arange(len(sym)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        left = [(word[:0], begin[:0], sym[:0])]
         rank, made = np.full(len(sym), NO_PAIR), np.zeros(len(sym), np.int64)
-        rank[:-1], made[:-1] = self._rank(sym[:-1], sym[1:])
-        rank[:-1][word[1:] != word[:-1]] = NO_PAIR
+        if len(sym):
+            rank[:-1], made[:-1] = self._rank(sym[:-1], sym[1:])
+            rank[:-1][word[1:] != word[:-1]] = NO_PAIR
         while len(sym):
             starts = np.flatnonzero(np.r_[True, word[1:] != word[:-1]])
             lengths = np.diff(np.r_[starts, len(sym)])
             best = np.repeat(np.minimum.reduceat(rank, starts), lengths)
             if (done := best == NO_PAIR).any():
-                np.add.at(out, word[done], self.plain[sym[done]])
-                sym, word, rank, made, best = (x[~done] for x in (sym, word, rank, made, best))
+                left.append((word[done], begin[done], sym[done]))
+                sym, word, begin, rank, made, best = (x[~done] for x in (sym, word, begin, rank, made, best))
                 if not len(sym):
                     break
             at = np.flatnonzero(rank == best)
@@ -107,7 +115,7 @@ class PairMerger:
             keep = np.ones(len(sym), bool)
             keep[at + 1] = False
             now = np.cumsum(keep)[at] - 1
-            sym, word, rank, made = (x[keep] for x in (sym, word, rank, made))
+            sym, word, begin, rank, made = (x[keep] for x in (sym, word, begin, rank, made))
             changed = np.zeros(len(sym), bool)
             changed[now] = changed[np.maximum(now, 1) - 1] = True
             touched = np.flatnonzero(changed)
@@ -115,7 +123,37 @@ class PairMerger:
             touched = touched[touched < len(sym) - 1]
             touched = touched[word[touched] == word[touched + 1]]
             rank[touched], made[touched] = self._rank(sym[touched], sym[touched + 1])
-        return out.tolist()
+        word, begin, sym = (np.concatenate(c) for c in zip(*left, strict=True))
+        order = np.argsort(word, kind="stable")
+        return word[order], begin[order], sym[order]
+
+    def _count_long(self, word: str, part: int) -> int:
+        """Tokens of a word from parts of ``part`` characters, a third of which the next part has too."""
+        overlap = part // 3
+        places = range(0, max(1, len(word) - overlap), part - overlap)
+        total, before = 0, None
+        for k in range(0, len(places), PARTS):
+            some = places[k : k + PARTS]
+            owner, begin, sym = self._merge([word[s : s + part] for s in some])
+            ends = np.searchsorted(owner, np.arange(len(some) + 1))
+            for s, a, b in zip(some, ends[:-1], ends[1:], strict=True):
+                tokens, own = begin[a:b] + s, self.plain[sym[a:b]]
+                spans = tokens * (part + 1) + np.diff(np.r_[tokens, min(s + part, len(word))])
+                if before:
+                    common = np.intersect1d(before[0], spans, assume_unique=True)
+                    if not len(common):
+                        return self._count_long(word, 4 * part)
+                    total += before[1][before[0] < common[0]].sum()
+                    own, spans = own[spans >= common[0]], spans[spans >= common[0]]
+                before = spans, own
+        return int(total + before[1].sum())
+
+    def count(self, words: list[str]) -> list[int]:
+        """Tokens of each word, which holds its word marks."""
+        part = 9 * self.longest
+        word, _, sym = self._merge([w if len(w) <= part else "" for w in words])
+        out = np.bincount(word, self.plain[sym], len(words)).astype(np.int64).tolist()
+        return [n if len(w) <= part else self._count_long(w, part) for n, w in zip(out, words, strict=True)]
 
 
 def _split(text: str) -> list[str]:

@@ -40,6 +40,19 @@ def test_counts_equal_the_library(spark, texts):
     assert {r.doc_id: (r.n_bytes, r.n_tokens) for r in got} == want
 
 
+def test_long_words_equal_the_library(spark):
+    import sentencepiece
+
+    rng = random.Random(5)
+    made = []
+    for size in (2, 7, 40, 1000):
+        unit = "".join(rng.choice("abcdenrst日本é\x00") for _ in range(size))
+        made += [unit * (4000 // size), "a " + unit * (70_000 // size)]
+    library = sentencepiece.SentencePieceProcessor(model_file=_tokenizer("piece_bpe_32k.model"))
+    got = count_tokens(_table(spark, made), _tokenizer("piece_bpe_32k.model")).collect()
+    assert {r.doc_id: r.n_tokens for r in got} == {k: len(library.encode(t)) for k, t in enumerate(made)}
+
+
 @pytest.mark.parametrize("count", [1, 7, 300])
 def test_remainders_fill_sequences(count):
     lengths = np.random.default_rng(count).integers(1, 64, count)
