@@ -53,7 +53,8 @@ def carousel_load_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def carousel_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Board carousel text of every flight and whether it is an international carousel."""
-    state = flight_state(spark, tables_dir, "arrival", "hub", derive.desk_carousel().alias("carousel"))
+    carousel = F.coalesce(derive.desk_carousel(), F.lit(""))
+    state = flight_state(spark, tables_dir, "arrival", "hub", carousel.alias("carousel"))
     return state.select("id", "hub", "carousel").withColumn(
         "international_carousel", derive.international_carousel(F.col("carousel"))
     )
