stream_boards: build only the newest snapshot's board of each hub and day

Symptom: Each batch read the feed twice, and built and numbered the boards of all its snapshots although only the newest one of each hub and day is published.
Evidence: On three executors, the small input took 1,950,981 rows read and 47.3 MB shuffled, most of it whole feed rows of boards that were then dropped.
Fix: The newest snapshot of each hub and day is chosen from the snapshot list before the feed is read, and its boards are kept while they are compared and written. Other snapshots are read only where the newest board is empty.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1875 -> 1085 s, shuffle 6.31 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 3.79 -> 3.49 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 147 -> 67 MB; at 6 GB of input CPU 7215 -> 3128 s, shuffle 38.05 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 22.69 -> 20.85 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 277 -> 277 MB; with hot keys, at 1 GB of input CPU 1971 -> 1210 s, shuffle 6.28 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 3.75 -> 3.45 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 147 -> 67 MB.

@@ -155,8 +155,8 @@ SNAPSHOT_BOARD_COLUMNS = [
 ]
 
 
-def snapshot_boards(rows: DataFrame) -> DataFrame:
-    """The arrivals board of every snapshot, timed at its own snapshot time.
+def snapshot_boards(rows: DataFrame, with_time: bool = False) -> DataFrame:
+    """The arrivals board of every snapshot, timed at its own snapshot time, which ``with_time`` keeps.
 
     Numbering is a window per snapshot: one feed poll of one airport.
     """
@@ -164,7 +164,7 @@ def snapshot_boards(rows: DataFrame) -> DataFrame:
     day = F.to_date(clock)
     today = published_on(rows, day)
     board = arrival_board_columns(today, clock, keep=("snapshot_ts",)).withColumn("service_date", day)
-    return number_board(board.drop("snapshot_ts"), ["snapshot_id"], ("seq",))
+    return number_board(board if with_time else board.drop("snapshot_ts"), ["snapshot_id"], ("seq",))
 
 
 def boards_by_snapshot(

@@ -182,3 +182,30 @@ def test_rolling_stream_without_any_board(spark, out_dir):
     _write(spark, out_dir, "airline_codes", [])
     jobs.stream_rolling_departures(*args).awaitTermination()
     assert jobs.published_rolling(spark, f"{out_dir}/out").collect() == []
+
+
+def test_boards_are_built_for_the_newest_snapshots_alone(spark, out_dir, monkeypatch):
+    def land(part, *snapshots):
+        rows = [(k, hub, START + timedelta(hours=hours), START, str(k)) for k, hub, hours in snapshots]
+        spark.createDataFrame(rows, FEED_SNAPSHOTS).coalesce(1).write.parquet(f"{out_dir}/landing/part={part}")
+
+    def rows_of_batch(spark, tables_dir, direction, snaps, rows=jobs.rows_of_batch):
+        read.append(sorted(r.snapshot_id for r in snaps.collect()))
+        return rows(spark, tables_dir, direction, snaps)
+
+    def flight(snapshot, seq, day=15, **values):
+        return {"snapshot_id": snapshot, "seq": seq, "publishedTime": f"2026-03-{day} 10:00:00", **values}
+
+    _write(spark, out_dir, "feed_arrivals", [
+        flight(1, 0, gate="A1"), flight(2, 0, gate="A2"), flight(2, 0, gate="A2"), flight(2, 1, id="a"), flight(2, 2, id="a"),
+        flight(3, 0, day=16), flight(3, 1, publishedTime=None), flight(4, 0), flight(5, 0, gate="B5"), flight(6, 0), flight(7, 0, day=16),
+    ])
+    read = []
+    monkeypatch.setattr(jobs, "rows_of_batch", rows_of_batch)
+    # Poll 3 lists no flight of its day, so that poll 2 counts. Poll 6 lands late; poll 7 is the only one of its hub.
+    land(0, (1, "IAD", 1), (2, "IAD", 2), (3, "IAD", 3), (4, "DCA", 1), (5, "DCA", 2))
+    land(1, (6, "DCA", 1), (7, "BWI", 1))
+    jobs.stream_boards(spark, out_dir, f"{out_dir}/landing/*", f"{out_dir}/out", f"{out_dir}/checkpoint").awaitTermination()
+    boards = jobs.published_boards(spark, f"{out_dir}/out").orderBy("hub", "index").collect()
+    assert [(r.hub, r.snapshot_id, r["index"]) for r in boards] == [("DCA", 5, 1), ("IAD", 2, 1), ("IAD", 2, 2), ("IAD", 2, 3)]
+    assert read == [[3, 5], [1, 2], [6, 7]]
