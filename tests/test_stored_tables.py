@@ -184,11 +184,13 @@ def test_rolling_stream_without_any_board(spark, out_dir):
     assert jobs.published_rolling(spark, f"{out_dir}/out").collect() == []
 
 
-def test_boards_are_built_for_the_newest_snapshots_alone(spark, out_dir, monkeypatch):
-    def land(part, *snapshots):
-        rows = [(k, hub, START + timedelta(hours=hours), START, str(k)) for k, hub, hours in snapshots]
-        spark.createDataFrame(rows, FEED_SNAPSHOTS).coalesce(1).write.parquet(f"{out_dir}/landing/part={part}")
+def _land_polls(spark, out_dir, part, *polls):
+    """One landed file of polls, each given by its number, its hub and its hour."""
+    rows = [(k, hub, START + timedelta(hours=hours), START, str(k)) for k, hub, hours in polls]
+    spark.createDataFrame(rows, FEED_SNAPSHOTS).coalesce(1).write.parquet(f"{out_dir}/landing/part={part}")
+
 
+def test_boards_are_built_for_the_newest_snapshots_alone(spark, out_dir, monkeypatch):
     def rows_of_batch(spark, tables_dir, direction, snaps, rows=jobs.rows_of_batch):
         read.append(sorted(r.snapshot_id for r in snaps.collect()))
         return rows(spark, tables_dir, direction, snaps)
@@ -203,9 +205,30 @@ def test_boards_are_built_for_the_newest_snapshots_alone(spark, out_dir, monkeyp
     read = []
     monkeypatch.setattr(jobs, "rows_of_batch", rows_of_batch)
     # Poll 3 lists no flight of its day, so that poll 2 counts. Poll 6 lands late; poll 7 is the only one of its hub.
-    land(0, (1, "IAD", 1), (2, "IAD", 2), (3, "IAD", 3), (4, "DCA", 1), (5, "DCA", 2))
-    land(1, (6, "DCA", 1), (7, "BWI", 1))
+    _land_polls(spark, out_dir, 0, (1, "IAD", 1), (2, "IAD", 2), (3, "IAD", 3), (4, "DCA", 1), (5, "DCA", 2))
+    _land_polls(spark, out_dir, 1, (6, "DCA", 1), (7, "BWI", 1))
     jobs.stream_boards(spark, out_dir, f"{out_dir}/landing/*", f"{out_dir}/out", f"{out_dir}/checkpoint").awaitTermination()
     boards = jobs.published_boards(spark, f"{out_dir}/out").orderBy("hub", "index").collect()
     assert [(r.hub, r.snapshot_id, r["index"]) for r in boards] == [("DCA", 5, 1), ("IAD", 2, 1), ("IAD", 2, 2), ("IAD", 2, 3)]
     assert read == [[3, 5], [1, 2], [6, 7]]
+
+
+def test_late_rows_give_no_alerts_and_leave_the_state(spark, out_dir):
+    def flight(snapshot, seq, name, status="InAir", gate=None):
+        return {"snapshot_id": snapshot, "seq": seq, "id": name, "status": status, "gate": gate}
+
+    _write(spark, out_dir, "feed_arrivals", [
+        flight(1, 0, "a", "Scheduled"), flight(2, 0, "a"), flight(2, 0, "a"), flight(2, 1, "c"), flight(2, 2, None), flight(2, 3, None, "InGate"),
+        flight(3, 0, "a", "Late"), flight(3, 1, "b"), flight(4, 0, "a", "Late"), flight(4, 1, "b", gate="C1"), flight(4, 2, "c", "Late"),
+        flight(5, 0, "a", gate="A1"), flight(5, 1, "a", "InGate"),
+    ])
+    # Polls 3 and 4 were made before poll 2, but come after it.
+    _land_polls(spark, out_dir, 0, (1, "IAD", 1), (2, "IAD", 3), (3, "IAD", 2))
+    _land_polls(spark, out_dir, 1, (4, "IAD", 2), (5, "IAD", 3))
+    jobs.stream_change_alerts(spark, out_dir, f"{out_dir}/landing/*", f"{out_dir}/out", f"{out_dir}/checkpoint").awaitTermination()
+    assert sorted(map(tuple, jobs.stream_alerts(spark, f"{out_dir}/out").collect()), key=str) == [
+        ("a", 2, 0, "status", "Scheduled", "InAir"), ("a", 5, 0, "gate", None, "A1"), ("a", 5, 1, "gate", "A1", None),
+        ("a", 5, 1, "status", "InAir", "InGate"), ("b", 4, 1, "gate", None, "C1"),
+    ]
+    changes = spark.read.parquet(f"{out_dir}/out/state/changes").filter("batch = 1")
+    assert sorted((r.id, r.status, r.gate) for r in changes.collect()) == [("a", "InGate", None), ("b", "InAir", "C1")]
