rebuild_store_from_archive: read and parse archived files once

Symptom: The rebuild read all archived files twice and checked their JSON both times: once for the files that don't parse, once for the arrivals.
Evidence: Spark event logs of a local run on the large input: two scans of the 413 MB archive, which with their parsing took 91 of 201 s of task CPU.
Fix: One pass over the files stores their arrivals and, in a column of its own, the text of each file that isn't one JSON array. The quarantine is written from that column.
Effect: at 1 GB of input CPU 1882 -> 1644 s, shuffle 3.49 -> 3.49 GB, spill 0.00 -> 0.00 GB, read 9.35 -> 5.23 GB, longest task 42 -> 40 s, peak JVM execution memory of a task 504 -> 504 MB; at 6 GB of input CPU 8446 -> 6789 s, shuffle 24.01 -> 24.01 GB, spill 5.06 -> 6.01 GB, read 56.14 -> 31.41 GB, longest task 33 -> 31 s, peak JVM execution memory of a task 1141 -> 1141 MB; with hot keys, at 1 GB of input CPU 1781 -> 1579 s, shuffle 3.47 -> 3.47 GB, spill 0.00 -> 0.00 GB, read 9.37 -> 5.23 GB, longest task 45 -> 34 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -89,12 +89,13 @@ def rebuild_store(spark: SparkSession, archive_dir: str, out_dir: str | None = N
     does a file that was archived twice.
     """
     root = out_dir or new_work_dir(spark, "rebuilt-store")
-    files = archived_files(spark, archive_dir)
-    write_partitioned_parquet(files.filter("arrivals is null").drop("arrivals"), f"{root}/quarantine", [])
-    feed = archived_arrivals(files)
-    listed = StoredTable(spark, f"{root}/listed", feed.schema).replace(feed)  # parsed once for both tables
+    found = archived_arrivals(archived_files(spark, archive_dir))
+    listed = StoredTable(spark, f"{root}/listed", found.schema).replace(found)  # read and parsed once for all tables
+    unparsed = listed.filter("unparsed is not null").select(F.col("unparsed").alias("value"), "snapshot_id", "snapshot_ts")
+    write_partitioned_parquet(unparsed, f"{root}/quarantine", [])
+    feed = listed.filter("seq is not null").drop("unparsed")
     empty = spark.createDataFrame([], ARRIVALS_STORE)
-    return stored_arrivals(spark, root).replace(upsert(empty, _with_rejects_apart(spark, listed, root)))
+    return stored_arrivals(spark, root).replace(upsert(empty, _with_rejects_apart(spark, feed, root)))
 
 
 REPORT_COLUMNS = [

@@ -28,6 +28,13 @@ def archived_files(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 
 def archived_arrivals(files: DataFrame) -> DataFrame:
-    """Feed rows of the parsed files; ``seq`` is the place in the array."""
-    listed = files.select("snapshot_id", "snapshot_ts", F.posexplode("arrivals").alias("seq", "flight"))
-    return listed.select("snapshot_id", "snapshot_ts", F.col("seq").cast("long").alias("seq"), "flight.*")
+    """Feed rows of the parsed files; ``seq`` is the place in the array.
+
+    A file that isn't one JSON array gives a single row without ``seq``,
+    which has the file's text as ``unparsed``, so one pass over the files
+    finds both.
+    """
+    unparsed = F.when(F.col("arrivals").isNull(), F.col("value")).alias("unparsed")
+    listed = files.select("snapshot_id", "snapshot_ts", unparsed, F.posexplode_outer("arrivals").alias("seq", "flight"))
+    found = listed.filter(F.col("seq").isNotNull() | F.col("unparsed").isNotNull())
+    return found.select("snapshot_id", "snapshot_ts", "unparsed", F.col("seq").cast("long").alias("seq"), "flight.*")

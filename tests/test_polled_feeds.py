@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from skyboard.operators.dimensions import refresh_codes
 from skyboard.plans import codes, hall_pages, operations, store, travelers
 from skyboard.sinks import CSV_OPTIONS
+from skyboard.sources.archive import archived_arrivals, archived_files
 from skyboard.sources.schemas import TABLES
 
 
@@ -104,6 +105,21 @@ def test_store_is_rebuilt_from_archived_arrays(spark, out_dir):
     assert [r.id for r in spark.read.parquet(f"{out_dir}/out/rejected").collect()] == ["b"]
 
 
+def test_one_pass_over_archived_files_finds_arrivals_and_unparsed_texts(spark, out_dir):
+    texts = ['[{"id": "a", "IATA": "UA"}, null, {"id": "a", "IATA": "UA"}]', "[]", '[{"id": "b"}', '{"id": "c"}', '[{"id": "d"}] []']
+    for number, text in enumerate(texts):
+        folder = Path(out_dir, "archive", f"snapshot_id={number}", "snapshot_ts=2026-03-09 10%3A00%3A00")
+        folder.mkdir(parents=True)
+        (folder / "feed.json").write_text(text)
+    rows = archived_arrivals(archived_files(spark, f"{out_dir}/archive"))
+    found = sorted(((r.snapshot_id, r.seq, r.id, r.unparsed) for r in rows.collect()), key=str)
+    assert found == [(0, 0, "a", None), (0, 1, None, None), (0, 2, "a", None), *((k, None, None, texts[k]) for k in (2, 3, 4))]
+    store.rebuild_store(spark, f"{out_dir}/archive", f"{out_dir}/out")
+    apart = spark.read.parquet(f"{out_dir}/out/quarantine")
+    assert apart.columns == ["value", "snapshot_id", "snapshot_ts"] and sorted(r.value for r in apart.collect()) == sorted(texts[2:])
+    assert [(r.snapshot_id, r.seq) for r in spark.read.parquet(f"{out_dir}/out/rejected").collect()] == [(0, 1)]
+
+
 def test_code_files_keep_odd_texts(spark, out_dir):
     Path(out_dir, "airlines.csv").write_text('"A ""B"", \\\nC",UA,UAL,,,\nOld,LH,OLD,,,Y\n New ,LH,DLH,\\N,,Y\nGone,XX,XXX,,,N\n')
     names = TABLES["airport_codes"].fieldNames()
